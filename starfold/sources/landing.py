@@ -32,7 +32,8 @@ def current_rows(df: DataFrame, batch_col: str = BATCH, run_col: str = RUN) -> D
     """
     latest = latest_runs(df, batch_col, run_col)
     local = small_local_copy(latest)
-    return df.join(local if local is not None else latest, [batch_col, run_col], "left_semi")
+    kept = df.join(local if local is not None else latest, [batch_col, run_col], "left_semi")
+    return kept.select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def read_current(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
