@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from starfold.functions.casts import WHOLE, failed_conversion, to_load_type
 from starfold.operators.sinks import ensure_database, ensure_table, full_refresh, quote_table
-from starfold.plans.facts import build_fact, feed_dimensions, write_fact
+from starfold.plans.facts import (FHVHV_FACT_SQL, GREEN_FACT_SQL, build_fact,
+                                  feed_dimensions, write_fact)
 from starfold.plans.feeds import FHVHV, GREEN
 from starfold.session import scratch_path
 from starfold.sources.files import read_table, stage_view
@@ -130,3 +131,28 @@ def load_cast_precheck(spark: SparkSession, tables_dir: str) -> DataFrame:
         part = conversion_failures(fact, spec).select(F.lit(spec.name).alias("feed"), "*")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+def _load_sql(spec: FeedSpec, fact_sql: str) -> str:
+    cols = ",\n       ".join(f"CAST({lc.name} AS {lc.type.upper().replace('TIMESTAMP_NTZ', 'TIMESTAMP')})"
+                             f" AS {lc.name}" for lc in spec.load_columns)
+    return f"SELECT {cols}\nFROM ({fact_sql})"
+
+
+def _precheck_sql(spec: FeedSpec, fact_sql: str) -> str:
+    parts = []
+    for lc in spec.load_columns:
+        if lc.type == WHOLE:
+            cond = f"{lc.name} IS NOT NULL AND TRY_CAST({lc.name} AS DECIMAL(38,0)) IS NULL"
+            parts.append(f"SELECT '{spec.name}', '{lc.name}', count(*) FILTER (WHERE {cond}) FROM f")
+        else:
+            parts.append(f"SELECT '{spec.name}', '{lc.name}', 0")
+    return f"WITH f AS ({fact_sql})\n" + "\nUNION ALL ".join(parts)
+
+
+GREEN_LOAD_SQL = _load_sql(GREEN, GREEN_FACT_SQL)
+FHVHV_LOAD_SQL = _load_sql(FHVHV, FHVHV_FACT_SQL)
+LOAD_CAST_PRECHECK_SQL = ("SELECT * FROM (" + _precheck_sql(GREEN, GREEN_FACT_SQL) + ")\nUNION ALL\n"
+                          "SELECT * FROM (" + _precheck_sql(FHVHV, FHVHV_FACT_SQL) + ")")
