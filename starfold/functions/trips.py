@@ -59,3 +59,21 @@ def ratio(num: Column, den: Column) -> Column:
     """``num / den``, NULL when the denominator is 0 or NULL."""
     return F.when(den.isNull() | (den == 0), F.lit(None).cast("double")).otherwise(
         num.cast("double") / den.cast("double"))
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(ts: Column) -> Column:
+    """A zone-less timestamp as the instant it names read as UTC (a ``timestamp``).
+
+    Event-time watermarks need instants; this mapping is exact and does not
+    depend on the session time zone, so durations and window edges keep their
+    wall-clock meaning.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), ts))
+
+
+def instant_to_ntz(ts: Column) -> Column:
+    """Inverse of :func:`ntz_to_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
