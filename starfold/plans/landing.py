@@ -117,6 +117,12 @@ def read_partitioned_fact(spark: SparkSession, fact_path: str, spec: FeedSpec) -
 
 def _incremental_job(spark: SparkSession, tables_dir: str, feed: str,
                      runs_per_commit: int | None) -> DataFrame:
+    """Apply every pending run of the feed's table to a fresh fact folder.
+
+    A first pass over history applies all pending runs in one commit (the
+    result equals applying them one by one); later calls on the same folders
+    apply only newer runs.
+    """
     spec = FEEDS[feed]
     zones = read_table(spark, tables_dir, "taxi_zones")
     calendar = read_table(spark, tables_dir, "calendar_days")
@@ -129,12 +135,12 @@ def _incremental_job(spark: SparkSession, tables_dir: str, feed: str,
 
 def incremental_green_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Green fact kept current per load date by applying landing runs in order."""
-    return _incremental_job(spark, tables_dir, "green", runs_per_commit=32)
+    return _incremental_job(spark, tables_dir, "green", runs_per_commit=None)
 
 
 def incremental_fhvhv_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """High-volume fact kept current per load date by applying landing runs in order."""
-    return _incremental_job(spark, tables_dir, "fhvhv", runs_per_commit=32)
+    return _incremental_job(spark, tables_dir, "fhvhv", runs_per_commit=None)
 
 
 # ---- both feeds end to end -------------------------------------------------------

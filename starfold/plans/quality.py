@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import (BooleanType, DoubleType, FloatType, IntegerType, StringType,
+                               StructField, StructType)
 
 from starfold.functions.trips import (calendar_day, col, count_if, days_between, known_licence,
                                       seconds_between)
@@ -31,21 +32,33 @@ def unpivot_row(agg_row: DataFrame, names, fields) -> DataFrame:
     return agg_row.select(F.inline(F.array(*structs)))
 
 
+def value_text(c, data_type):
+    """A column's value as text such that equal values give equal text: floating
+    values have -0.0 folded into 0.0 (NaN is one text), timestamps keep microseconds."""
+    if isinstance(data_type, (DoubleType, FloatType)):
+        c = F.when(c == 0, F.lit(0.0).cast(data_type)).otherwise(c)
+    return c.cast("string")
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: ``rows``, ``null_count``, ``distinct_count`` (exact, non-NULL values).
 
-    Doubles compare by value (0.0 equals -0.0, NaN counted once), text exactly.
+    Rows are unpivoted to (column, value) pairs and counted per pair - partial
+    aggregation removes repeats within each task before the shuffle - then
+    counted per column. One aggregation serves every column, unlike one
+    distinct aggregate per column, which multiplies the rows once per column
+    before any reduction.
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in df.columns:
-        aggs.append((F.count(F.lit(1)) - F.count(col(c))).alias(f"nulls__{c}"))
-        aggs.append(F.count_distinct(col(c)).alias(f"distinct__{c}"))
-    row = df.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col("rows"),
-                        F.col(f"`nulls__{c}`").cast("bigint").alias("null_count"),
-                        F.col(f"`distinct__{c}`").cast("bigint").alias("distinct_count"))
-               for c in df.columns]
-    return row.select(F.inline(F.array(*structs)))
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), value_text(col(f.name), f.dataType).alias("v"))
+        for f in df.schema.fields])).alias("p")
+    per_value = df.select(pairs).select("p.column_name", "p.v").groupBy("column_name", "v").agg(
+        F.count(F.lit(1)).alias("n"))
+    out = per_value.groupBy("column_name").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_count"),
+        F.count("v").cast("bigint").alias("distinct_count"))
+    return out
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,9 @@ def build_session(app_name: str = "starfold", cores: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        # A landing folder has one directory per load date; list a few hundred
+        # of them on the driver rather than with a listing job.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
