@@ -248,3 +248,38 @@ LEFT JOIN calendar_days os ON CAST(h.on_scene_datetime AS DATE) = os.full_date
 LEFT JOIN calendar_days pu ON CAST(h.pickup_datetime AS DATE) = pu.full_date
 LEFT JOIN calendar_days dr ON CAST(h.dropoff_datetime AS DATE) = dr.full_date
 """
+
+GREEN_FACT_REJECTS_SQL = """
+SELECT * FROM (
+  SELECT g.*, list_filter([
+      CASE WHEN g.VendorID IS NULL OR g.VendorID NOT IN (1, 2) THEN 'VENDOR_KEY' END,
+      CASE WHEN g.trip_type IS NULL OR g.trip_type NOT IN (1, 2) THEN 'TRIP_TYPE_KEY' END,
+      CASE WHEN g.RatecodeID IS NULL OR g.RatecodeID NOT IN (1, 2, 3, 4, 5, 6) THEN 'RATE_CODE_KEY' END,
+      CASE WHEN g.payment_type IS NULL OR g.payment_type NOT IN (1, 2, 3, 4, 5, 6)
+           THEN 'PAYMENT_TYPE_KEY' END,
+      CASE WHEN NOT EXISTS (SELECT 1 FROM taxi_zones z WHERE z.LocationID = g.PULocationID)
+           THEN 'PICK_UP_LOCATION_KEY' END,
+      CASE WHEN NOT EXISTS (SELECT 1 FROM taxi_zones z WHERE z.LocationID = g.DOLocationID)
+           THEN 'DROP_OFF_LOCATION_KEY' END,
+      CASE WHEN NOT EXISTS (SELECT 1 FROM calendar_days c
+                            WHERE c.full_date = CAST(g.lpep_pickup_datetime AS DATE))
+           THEN 'LPEP_PICKUP_DATE_KEY' END,
+      CASE WHEN NOT EXISTS (SELECT 1 FROM calendar_days c
+                            WHERE c.full_date = CAST(g.lpep_dropoff_datetime AS DATE))
+           THEN 'LPEP_DROPOFF_DATE_KEY' END], lambda x: x IS NOT NULL) AS reasons
+  FROM green_trips g)
+WHERE len(reasons) > 0"""
+
+FHVHV_FACT_REJECTS_SQL = """
+SELECT * FROM (
+  SELECT h.hvfhs_license_num, h.dispatching_base_num, h.pickup_datetime, h.PULocationID,
+         h.DOLocationID, h.base_passenger_fare, h.load_date, h.landed_at, list_filter([
+      CASE WHEN h.hvfhs_license_num IS NULL
+                OR h.hvfhs_license_num NOT IN ('HV0002', 'HV0003', 'HV0004', 'HV0005')
+           THEN 'HVFHS_LICENSE_KEY' END,
+      CASE WHEN NOT EXISTS (SELECT 1 FROM taxi_zones z WHERE z.LocationID = h.PULocationID)
+           THEN 'PICK_UP_LOCATION_KEY' END,
+      CASE WHEN NOT EXISTS (SELECT 1 FROM taxi_zones z WHERE z.LocationID = h.DOLocationID)
+           THEN 'DROP_OFF_LOCATION_KEY' END], lambda x: x IS NOT NULL) AS reasons
+  FROM hv_trips h)
+WHERE len(reasons) > 0"""

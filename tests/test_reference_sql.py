@@ -12,6 +12,8 @@ from starfold.plans import facts, landing, landing_audit, loads, quality, report
 CASES = [
     (facts.green_fact, facts.GREEN_FACT_SQL),
     (facts.fhvhv_fact, facts.FHVHV_FACT_SQL),
+    (facts.green_fact_rejects, facts.GREEN_FACT_REJECTS_SQL),
+    (facts.fhvhv_fact_rejects, facts.FHVHV_FACT_REJECTS_SQL),
     (loads.green_load, loads.GREEN_LOAD_SQL),
     (loads.fhvhv_load, loads.FHVHV_LOAD_SQL),
     (loads.load_cast_precheck, loads.LOAD_CAST_PRECHECK_SQL),
