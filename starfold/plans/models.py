@@ -40,6 +40,12 @@ def evaluate_regression(model: PipelineModel, train: DataFrame, test: DataFrame,
         F.sqrt(F.avg(F.pow(F.lit(mean) - F.col(label), 2))).alias("baseline_rmse"))
 
 
+def _zone_labels():
+    """Pickup and drop-off zone ids as category labels; indexing them keeps the
+    one-hot width equal to the number of zones seen, whatever the id values."""
+    return [col("PULocationID").cast("string").alias("pu"), col("DOLocationID").cast("string").alias("do")]
+
+
 def _split(df: DataFrame):
     cut = F.lit(TEST_FROM).cast("date")
     return df.where(col("load_date") < cut), df.where(col("load_date") >= cut)
@@ -50,19 +56,21 @@ def fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     hv = read_current(spark, tables_dir, "hv_trips").where(
         col("base_passenger_fare").between(0, 500) & col("trip_miles").isNotNull()
         & col("trip_time").isNotNull())
-    data = hv.select("load_date", "trip_miles", "trip_time", "PULocationID", "DOLocationID",
+    data = hv.select("load_date", "trip_miles", "trip_time", *_zone_labels(),
                      F.coalesce(col("hvfhs_license_num"), F.lit("NULL")).alias("licence"),
                      F.hour("pickup_datetime").alias("hour"),
                      F.col("base_passenger_fare").alias("label"))
     train, test = _split(data)
     pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="licence", outputCol="licence_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["licence_idx", "hour", "PULocationID", "DOLocationID"],
+        StringIndexer(inputCols=["licence", "pu", "do"], outputCols=["licence_idx", "pu_idx", "do_idx"],
+                      handleInvalid="keep"),
+        OneHotEncoder(inputCols=["licence_idx", "hour", "pu_idx", "do_idx"],
                       outputCols=["licence_vec", "hour_vec", "pu_vec", "do_vec"],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=["trip_miles", "trip_time", "licence_vec", "hour_vec",
                                    "pu_vec", "do_vec"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", solver="normal"),
+        LinearRegression(featuresCol="features", labelCol="label", solver="normal",
+                         regParam=1e-4),
     ])
     model = pipeline.fit(train)
     model.write().overwrite().save(scratch_path(spark, "fare_model"))
@@ -73,18 +81,20 @@ def trip_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict trip duration from distance, zones, pickup hour and weekday."""
     hv = read_current(spark, tables_dir, "hv_trips").where(
         col("trip_time").between(1, 20000) & col("trip_miles").between(0, 200))
-    data = hv.select("load_date", "trip_miles", "PULocationID", "DOLocationID",
+    data = hv.select("load_date", "trip_miles", *_zone_labels(),
                      F.hour("pickup_datetime").alias("hour"),
                      F.dayofweek("pickup_datetime").alias("weekday"),
                      F.col("trip_time").cast("double").alias("label"))
     train, test = _split(data)
     pipeline = Pipeline(stages=[
-        OneHotEncoder(inputCols=["hour", "weekday", "PULocationID", "DOLocationID"],
+        StringIndexer(inputCols=["pu", "do"], outputCols=["pu_idx", "do_idx"], handleInvalid="keep"),
+        OneHotEncoder(inputCols=["hour", "weekday", "pu_idx", "do_idx"],
                       outputCols=["hour_vec", "weekday_vec", "pu_vec", "do_vec"],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=["trip_miles", "hour_vec", "weekday_vec", "pu_vec", "do_vec"],
                         outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", solver="normal"),
+        LinearRegression(featuresCol="features", labelCol="label", solver="normal",
+                         regParam=1e-4),
     ])
     model = pipeline.fit(train)
     model.write().overwrite().save(scratch_path(spark, "trip_time_model"))
