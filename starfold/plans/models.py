@@ -3,9 +3,10 @@
 Training and scoring run as distributed Spark ML jobs: the regressions are
 least-squares fits over one-hot encoded zones, hours and licences, solved
 from one aggregated pass of sufficient statistics, and k-means trains from
-per-partition sums; no trip rows are gathered on the driver. Each job holds out the later load dates as a test set, reports the
-test error next to a trivial baseline, and saves the fitted pipeline below
-the shared folder so it can be reloaded for scoring.
+per-partition sums; no trip rows are gathered on the driver. The regression
+jobs hold out the later load dates as a test set and report the test error
+next to a trivial baseline; every job saves its fitted model below the
+shared folder so it can be reloaded for scoring.
 """
 
 from __future__ import annotations
