@@ -203,3 +203,32 @@ REFRESH_FEEDS_SQL = (
     "WITH green_trips AS (" + _current("green_trips") + "), hv_trips AS (" + _current("hv_trips")
     + ") SELECT 'green' AS feed, (SELECT count(*) FROM (" + GREEN_FACT_SQL + ")) AS loaded_rows "
     "UNION ALL SELECT 'fhvhv', (SELECT count(*) FROM (" + FHVHV_FACT_SQL + "))")
+
+
+def main(argv=None) -> int:
+    """Command line: ``python -m starfold.plans.landing TABLES_DIR BASE_DIR``.
+
+    Lands both feeds from the trip tables in TABLES_DIR, builds their facts and
+    reloads their staging tables below BASE_DIR, then prints the loaded row
+    counts. The session is stopped even when a step fails.
+    """
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Land, build and load both trip feeds.")
+    parser.add_argument("tables_dir", help="folder with green_trips, hv_trips, taxi_zones and "
+                                           "calendar_days as <name>.parquet")
+    parser.add_argument("base_dir", help="where landings and facts are written")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("starfold-refresh").getOrCreate()
+    try:
+        for row in refresh_feeds_at(spark, args.tables_dir, args.base_dir).collect():
+            print(f"{row.feed}\t{row.loaded_rows}")
+    finally:
+        spark.stop()
+    return 0
+
+
+if __name__ == "__main__":
+    import sys
+
+    sys.exit(main())
