@@ -31,25 +31,33 @@ def sink_parquet_overwrite(df: DataFrame, path: str, files: int | None = None) -
     return path
 
 
-def cluster_by_batch(df: DataFrame, partitions: int, batch_col: str = BATCH) -> DataFrame:
+def cluster_by_batch(df: DataFrame, partitions: int | None = None,
+                     batch_col: str = BATCH) -> DataFrame:
     """Range-partition rows by (batch, row hash) so every output file holds one
-    slice of one date and a large date is split over many tasks."""
+    slice of one date and a large date is split over many tasks.
+
+    Without ``partitions`` the count is left to adaptive execution, which sizes
+    the partitions to the data.
+    """
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    return df.repartitionByRange(partitions, F.col(batch_col), row_hash)
+    if partitions:
+        return df.repartitionByRange(partitions, F.col(batch_col), row_hash)
+    return df.repartitionByRange(F.col(batch_col), row_hash)
 
 
 def land_raw_batch(df: DataFrame, landing_path: str, batch_col: str = BATCH,
-                   partitions: int | None = None) -> str:
+                   partitions: int | None = None, cluster: bool = False) -> str:
     """Land raw rows under their load date; returns the landed location.
 
     Only the load dates present in ``df`` are replaced (dynamic partition
     overwrite); other dates stay as they are. When ``df`` holds several runs of
     a date, only the latest is kept, as if the runs had landed one after
-    another. ``partitions`` clusters rows by date first, which keeps the file
-    count proportional to the data when one write carries many dates.
+    another. ``cluster`` (or a ``partitions`` count) clusters rows by date
+    first, which keeps the file count proportional to the data when one write
+    carries many dates.
     """
     rows = current_rows(df, batch_col)
-    if partitions:
+    if cluster or partitions:
         rows = cluster_by_batch(rows, partitions, batch_col)
     (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

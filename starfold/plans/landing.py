@@ -24,14 +24,10 @@ from starfold.sources.landing import BATCH, RUN, current_rows, landing_runs
 from starfold.spec import FeedSpec
 
 
-def _default_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-
-
 def land_table(spark: SparkSession, tables_dir: str, table: str, landing_path: str) -> str:
     """Land every run of a trip table; the landing then holds each date's latest run."""
     raw = read_table(spark, tables_dir, table)
-    return land_raw_batch(raw, landing_path, partitions=_default_partitions(spark))
+    return land_raw_batch(raw, landing_path, cluster=True)
 
 
 def land_raw_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
