@@ -85,10 +85,20 @@ def run_fact(spark: SparkSession, spec: FeedSpec, raw_input_path: str, output_pa
              zones: DataFrame, calendar: DataFrame, rejects_path: str | None = None) -> str:
     """Read raw Parquet, build and write the fact (and optionally its rejects)."""
     raw = scan_parquet(spark, raw_input_path)
-    dims = feed_dimensions(spark, spec, zones, calendar, cache=spec.output_files is not None)
-    write_fact(build_fact(raw, spec, dims), spec, output_path)
-    if rejects_path:
-        fact_rejects(raw, spec, dims).write.mode("overwrite").parquet(rejects_path)
+    # The fhvhv build reuses its dimensions across several roles; keep them in
+    # memory for the build and release them afterwards.
+    cache = spec.output_files is not None
+    if cache:
+        zones, calendar = zones.cache(), calendar.cache()
+    try:
+        dims = feed_dimensions(spark, spec, zones, calendar)
+        write_fact(build_fact(raw, spec, dims), spec, output_path)
+        if rejects_path:
+            fact_rejects(raw, spec, dims).write.mode("overwrite").parquet(rejects_path)
+    finally:
+        if cache:
+            zones.unpersist()
+            calendar.unpersist()
     return output_path
 
 
