@@ -125,9 +125,9 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id",
     sizes = written(texts.mapInArrow(_sizes, "id long, key long, n long"), "sizes")
 
     counted = (texts.select("text").mapInArrow(_counts, "counter long, count long")
-               .groupBy("counter").agg(F.sum("count").alias("count")).toPandas())
+               .groupBy("counter").agg(F.sum("count").alias("count")).toArrow())
     rarity = np.zeros(_COUNTERS, dtype=np.int64)
-    rarity[counted["counter"]] = counted["count"]
+    rarity[counted["counter"].to_numpy()] = counted["count"].to_numpy()
     rarity = spark.sparkContext.broadcast(rarity)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
