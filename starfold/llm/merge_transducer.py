@@ -29,13 +29,15 @@ from starfold.llm.vocabulary import SPLIT_PATTERN, parse_ranks, read_vocabulary
 
 _NEVER = 1 << 62
 # Bounds of what a worker remembers; beyond them it starts afresh.
-_MOST_TRANSITIONS = 400_000
-_MOST_PIECES = 150_000
+_MOST_TRANSITIONS = 250_000
+_MOST_PIECES = 80_000
 
 
 class _EncoderState(dict):
     """Maps a byte to (next state, token that it completes)."""
 
+    __slots__ = ("encoder", "live")
+
     def __init__(self, encoder: MergeEncoder, live: tuple[tuple[int | None, bytes], ...]):
         self.encoder, self.live = encoder, live
 
@@ -143,6 +145,8 @@ class MergeEncoder:
 class _DecoderState(dict):
     """Maps a token to (next state, text that is now complete)."""
 
+    __slots__ = ("decoder", "pending")
+
     def __init__(self, decoder: StreamDecoder, pending: bytes):
         self.decoder, self.pending = decoder, pending
 

@@ -22,6 +22,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starfold.operators.broadcast import sized_broadcast
+from starfold.session import scratch_path
+
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 CUTOFFS = tuple(i / 50 for i in range(50))
@@ -150,12 +153,15 @@ def with_quality_verdict(df: DataFrame, labels: DataFrame, id_col: str = "doc_id
     stratum = F.coalesce(F.col(f"`{stratum_col}`").cast("string"), F.lit(""))
     measures = rule_measures(text_col)
     rows = with_base_measures(df, text_col)
-    good = labels.where("quality = 1").select(F.col(id_col)).distinct()
-    labelled = with_base_measures(df.join(good, id_col, "left_semi"), text_col)
-    cutoffs = proven_cutoffs(
-        labelled.where(~F.col("base_failed"))
-        .select(stratum.alias("stratum"), *[m.alias(name) for name, m in measures.items()]),
-        list(measures), false_rejection, confidence).collect()
+    good = labels.where("quality = 1").select(F.col(f"`{id_col}`")).distinct()
+    labelled = with_base_measures(df.join(sized_broadcast(good), id_col, "left_semi"), text_col)
+    # Written once: the texts are measured again only for the verdicts.
+    folder = scratch_path(df.sparkSession, "labelled-measures")
+    (labelled.where(~F.col("base_failed"))
+     .select(stratum.alias("stratum"), *[m.alias(name) for name, m in measures.items()])
+     .write.parquet(folder))
+    cutoffs = proven_cutoffs(df.sparkSession.read.parquet(folder), list(measures),
+                             false_rejection, confidence).collect()
     broken = F.lit(False)
     for r in cutoffs:
         broken |= (stratum == r["stratum"]) & (measures[r["measure"]] > r["cutoff"])

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.llm.components import connected_components
@@ -149,14 +149,15 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id",
                 ["token", "key", "n", "place"])
 
     entries = (texts.select("text")
-               .mapInArrow(index, "token long, key long, n int, place int").repartition("token"))
-    leaders = (entries.groupBy("token")
-               .agg(F.min(F.struct("place", "key", "n")).alias("lead"),
-                    F.min("key").alias("low"), F.max("key").alias("high"))
-               .where("low < high").select("token", "lead"))
-    shared = written(entries.join(leaders, "token").select(
-        "token", "key", "n", "place", F.col("lead.key").alias("lead_key"),
-        F.col("lead.n").alias("lead_n"), F.col("lead.place").alias("lead_place")), "shared")
+               .mapInArrow(index, "token long, key long, n int, place int"))
+    entry = Window.partitionBy("token")
+    lead = F.min(F.struct("place", "key", "n")).over(entry)
+    shared = written(
+        entries.select("*", lead.alias("lead"), F.min("key").over(entry).alias("low"),
+                       F.max("key").over(entry).alias("high"))
+        .where("low < high").select(
+            "token", "key", "n", "place", F.col("lead.key").alias("lead_key"),
+            F.col("lead.n").alias("lead_n"), F.col("lead.place").alias("lead_place")), "shared")
 
     # Whole sets of the documents that share an entry, each set once.
     meeting = shared.select("key").distinct()
