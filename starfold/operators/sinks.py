@@ -109,14 +109,28 @@ def load_by_name(spark: SparkSession, df: DataFrame, table: str) -> None:
 
 
 def full_refresh(spark: SparkSession, df: DataFrame, table: str) -> None:
-    """Replace the table's rows with ``df`` in one overwrite, binding by name.
+    """Replace the table's rows with ``df``, binding by name.
 
-    Callers check every conversion first (see :mod:`starfold.plans.loads`), so
-    the overwrite does not start on data that would fail halfway.
+    The rows are written completely to a new table first, which then takes the
+    old one's name. If a conversion or a write fails, the old rows are untouched.
     """
-    view = _temp_view(df)
+    run = uuid.uuid4().hex[:12]
+    incoming, replaced = f"{table}_in_{run}", f"{table}_out_{run}"
+    spark.sql(f"CREATE TABLE {quote_table(incoming)} LIKE {quote_table(table)}")
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {quote_table(table)} BY NAME "
-                  f"SELECT * FROM {quote_ident(view)}")
-    finally:
-        spark.catalog.dropTempView(view)
+        load_by_name(spark, df, incoming)
+    except Exception:
+        spark.sql(f"DROP TABLE {quote_table(incoming)}")
+        raise
+    _rename(spark, table, replaced)
+    try:
+        _rename(spark, incoming, table)
+    except Exception:
+        _rename(spark, replaced, table)
+        raise
+    truncate_table(spark, replaced)
+    spark.sql(f"DROP TABLE {quote_table(replaced)}")
+
+
+def _rename(spark: SparkSession, table: str, new_name: str) -> None:
+    spark.sql(f"ALTER TABLE {quote_table(table)} RENAME TO {quote_table(new_name)}")

@@ -9,6 +9,8 @@ hot group costs no more than a cold one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -54,14 +56,16 @@ def approx_trip_time_quantiles(spark: SparkSession, tables_dir: str,
 
 
 def heavy_hitter_pickup_zones(spark: SparkSession, tables_dir: str, share: float = 0.01,
-                              candidates: int = 400, tracked: int = 16_384) -> DataFrame:
+                              tracked: int = 16_384) -> DataFrame:
     """Pickup zones with at least ``share`` of all current trips, with estimated counts.
 
     One pass computes the total and a frequent-items sketch tracking at most
     ``tracked`` items; its count error is a small fraction of the total, far
-    below the reporting margin. At most 1/share zones can qualify, so the
-    ``candidates`` kept from the sketch always cover them.
+    below the reporting margin. At most 1/share zones can qualify; twice as many
+    are taken from the sketch, so estimation errors can't push one out.
     """
+    candidates = math.ceil(2 / share)
+    tracked = max(tracked, 16 * candidates)
     hv = read_current(spark, tables_dir, "hv_trips")
     summary = hv.agg(F.count(F.lit(1)).alias("n"),
                      F.expr(f"approx_top_k(PULocationID, {candidates}, {tracked})").alias("top"))
@@ -92,12 +96,16 @@ def approx_column_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_fare_audit(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                        seed: int = 20230101) -> DataFrame:
-    """A Bernoulli sample of current trips (each kept with probability ``fraction``).
+    """A random sample of current trips (each kept with probability ``fraction``).
 
-    Every row is kept independently, so each licence stratum is sampled at the
-    same rate; the same seed over the same input gives the same sample.
+    A trip is chosen by a hash of its values, the seed and, for equal rows, a
+    copy number. So each licence is sampled at the same rate, and a seed gives
+    the same sample however the input is split into files and tasks.
     """
     hv = read_current(spark, tables_dir, "hv_trips").select(
         "hvfhs_license_num", "pickup_datetime", "PULocationID", "DOLocationID", "trip_miles",
         "base_passenger_fare", "driver_pay")
-    return hv.sample(withReplacement=False, fraction=fraction, seed=seed)
+    copies = hv.groupBy(*hv.columns).count().select(
+        *hv.columns, F.explode(F.sequence(F.lit(1).cast("bigint"), "count")).alias("copy"))
+    chance = F.pmod(F.xxhash64(*hv.columns, "copy", F.lit(seed)), F.lit(1_000_000))
+    return copies.where(chance < round(fraction * 1_000_000)).drop("copy")

@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starfold.operators.sinks import ensure_database
+from starfold.operators.sinks import ensure_database, full_refresh
 from starfold.plans.feeds import FHVHV, GREEN
 from starfold.plans.loads import LoadCheckError, conversion_failures, load_feed
 
@@ -127,3 +127,14 @@ def test_refresh_loads_each_feed_from_its_own_fact(spark, small, tmp_dir):
     assert green.count() == first["green"] and fhvhv.count() == first["fhvhv"]
     assert "VENDOR_KEY" in green.columns and "HVFHS_LICENSE_KEY" in fhvhv.columns
     assert os.path.isdir(os.path.join(tmp_dir, "landing", "green"))
+
+
+@pytest.mark.parametrize("tip", ["'not a number'", "raise_error('lost')"])
+def test_failed_refresh_keeps_the_old_rows(spark, tip):
+    table = f"refresh_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {table} (trip BIGINT, tip DOUBLE) USING parquet")
+    full_refresh(spark, spark.sql("SELECT id + 0.5D AS tip, id AS trip FROM range(3)"), table)
+    with pytest.raises(Exception):
+        full_refresh(spark, spark.sql(
+            f"SELECT id AS trip, CAST({tip} AS DOUBLE) AS tip FROM range(3)"), table)
+    assert spark.table(table).orderBy("trip").collect() == [(0, 0.5), (1, 1.5), (2, 2.5)]
