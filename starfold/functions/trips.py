@@ -51,8 +51,8 @@ def flag_is(value: Column, expected: str = "Y") -> Column:
 
 
 def count_if(cond: Column) -> Column:
-    """Rows where ``cond`` is true (NULL counts as false), as bigint."""
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+    """Rows where ``cond`` is true (NULL counts as false), as bigint; 0 without rows."""
+    return F.count(F.when(cond, 1))
 
 
 def ratio(num: Column, den: Column) -> Column:
