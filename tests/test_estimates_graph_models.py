@@ -4,6 +4,7 @@ models against their baselines on held-out load dates."""
 
 from __future__ import annotations
 
+import collections
 import math
 
 import numpy as np
@@ -115,16 +116,29 @@ def test_pagerank_matches_dense_power_iteration(spark):
         assert abs(got[v] - p[idx[v]]) < 1e-9
 
 
-def test_label_propagation_separates_two_groups(spark):
+def test_flow_communities_separate_two_groups(spark):
     edges = [(1, 2, 10.0), (2, 3, 10.0), (3, 1, 10.0), (4, 5, 10.0), (5, 6, 10.0), (6, 4, 10.0),
              (3, 4, 1.0)]
     df = spark.createDataFrame(edges, "src long, dst long, w double")
-    comm = {r.node: r.community for r in graph.label_propagation(df).collect()}
+    comm = {r.node: r.community for r in graph.flow_communities(df).collect()}
     assert comm[1] == comm[2] == comm[3]
     assert comm[4] == comm[5] == comm[6]
     assert comm[1] != comm[4]
 
 
+def test_zone_communities_keep_trips_inside(spark, odd):
+    rows = graph.zone_community_flows(spark, odd).collect()
+    trips = sum(r.trips for r in rows)
+    starts, ends = collections.Counter(), collections.Counter()
+    for r in rows:
+        starts[r.from_community] += r.trips
+        ends[r.to_community] += r.trips
+    inside = sum(r.trips for r in rows if r.from_community == r.to_community) / trips
+    assert inside - sum(starts[c] * ends[c] for c in starts) / trips ** 2 >= 0.5
+    zones = [z for r in rows if r.from_community == r.to_community for z in r.from_zones]
+    assert len(zones) == len(set(zones))
+
+
 @pytest.mark.parametrize("fn,limit", [(models.fare_model, 0.5), (models.trip_time_model, 0.8)])
 def test_models_beat_their_baselines(spark, odd, fn, limit):
     r = fn(spark, odd).first()
