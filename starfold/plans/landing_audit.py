@@ -103,51 +103,45 @@ def dedup_current_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collapse_copies(read_current(spark, tables_dir, "hv_trips"))
 
 
-def batch_type_signature(df: DataFrame, batch_cols) -> DataFrame:
-    """Per landed batch and column, the kind of values it holds.
+def schema_changes(file_columns: DataFrame) -> DataFrame:
+    """Columns whose types differ between a feed's batch and the one before it.
 
-    ``absent`` when every value is NULL; for floating columns ``whole`` when all
-    values are whole numbers and ``fractional`` otherwise; else the column type.
+    ``file_columns`` lists the columns of every landed file. A batch is a load
+    date; its files are those of its latest run. A column has every type that
+    the batch's files give it, and ``absent`` if any file lacks it. Names are
+    compared without case. A feed's first batch has nothing to differ from.
     """
-    aggs = []
-    kinds = {}
-    for f in df.schema.fields:
-        if f.name in batch_cols:
-            continue
-        c = col(f.name)
-        aggs.append(F.count(c).alias(f"n__{f.name}"))
-        if f.dataType.typeName() in ("double", "float"):
-            aggs.append(count_if(c.isNotNull() & (c != F.floor(c))).alias(f"frac__{f.name}"))
-            kinds[f.name] = "floating"
-        else:
-            kinds[f.name] = f.dataType.simpleString()
-    per_batch = df.groupBy(*batch_cols).agg(*aggs)
-    structs = []
-    for name, kind in kinds.items():
-        n = F.col(f"`n__{name}`")
-        if kind == "floating":
-            k = F.when(n == 0, "absent").when(F.col(f"`frac__{name}`") > 0, "fractional").otherwise("whole")
-        else:
-            k = F.when(n == 0, "absent").otherwise(F.lit(kind))
-        structs.append(F.struct(F.lit(name).alias("column_name"), k.alias("kind")))
-    return per_batch.select(*batch_cols, F.inline(F.array(*structs)))
+    batch = ["feed", BATCH]
+    latest = file_columns.groupBy(*batch).agg(F.max("run").alias("run"))
+    files = file_columns.join(latest, [*batch, "run"], "left_semi")
+    all_files = files.groupBy(*batch).agg(F.count_distinct("file_id").alias("files"))
+    types = (files.groupBy(*batch, F.upper("column_name").alias("column_name"))
+             .agg(F.collect_set("column_type").alias("types"),
+                  F.count_distinct("file_id").alias("present")).join(all_files, batch)
+             .select(*batch, "column_name", F.sort_array(F.when(
+                 F.col("present") < F.col("files"), F.array_append("types", F.lit("absent")))
+                 .otherwise(F.col("types"))).alias("types")))
+    # One row per batch, so the window over a feed's dates is small.
+    previous = F.lag(BATCH).over(Window.partitionBy("feed").orderBy(BATCH))
+    steps = all_files.select(*batch, previous.alias("previous_load_date")) \
+        .where("previous_load_date is not null")
+    none = F.lit(None).cast("array<string>")
+    new = types.join(steps, batch).select(*batch, "previous_load_date", "column_name",
+                                          none.alias("old"), F.col("types").alias("new"))
+    old = types.withColumnRenamed(BATCH, "previous_load_date").join(
+        steps, ["feed", "previous_load_date"]).select(
+        *batch, "previous_load_date", "column_name", F.col("types").alias("old"), none.alias("new"))
+    absent = F.array(F.lit("absent"))
+    return (new.unionByName(old).groupBy(*batch, "column_name", "previous_load_date")
+            .agg(F.coalesce(F.max("old"), absent).alias("old_types"),
+                 F.coalesce(F.max("new"), absent).alias("new_types"))
+            .where(F.col("old_types") != F.col("new_types"))
+            .select(*batch, "column_name", "previous_load_date", "old_types", "new_types"))
 
 
 def landed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed batches whose column kinds differ from the feed's previous batch.
-
-    A batch is one landing run of one load date. Each column's kind (absent,
-    whole-valued or fractional floating point, or its type) is compared with
-    the same column in the previous batch of the feed, in landing order; every
-    change is listed with both kinds.
-    """
-    parts = [batch_type_signature(read_table(spark, tables_dir, TABLE[feed]), [BATCH, RUN])
-             .withColumn("feed", F.lit(feed)) for feed in ("green", "fhvhv")]
-    out = parts[0].unionByName(parts[1])
-    w = Window.partitionBy("feed", "column_name").orderBy(RUN, BATCH)
-    out = out.withColumn("previous_kind", F.lag("kind").over(w))
-    return out.where(F.col("previous_kind").isNotNull() & (F.col("previous_kind") != F.col("kind"))) \
-        .select("feed", BATCH, RUN, "column_name", "previous_kind", "kind")
+    """Landed batches whose file schemas differ from the feed's previous batch."""
+    return schema_changes(read_table(spark, tables_dir, "landed_file_columns"))
 
 
 # ---- the landing file listing ---------------------------------------------------------
@@ -287,6 +281,26 @@ FROM (SELECT * EXCLUDE (landed_at, f, l, runs), max(runs) AS runs,
 GROUP BY load_date"""
 
 
+LANDED_SCHEMA_DRIFT_SQL = """
+WITH f AS (SELECT DISTINCT feed, load_date, file_id, upper(column_name) AS c, column_type AS t
+           FROM landed_file_columns l
+           WHERE run = (SELECT max(run) FROM landed_file_columns m
+                        WHERE m.feed = l.feed AND m.load_date = l.load_date)),
+d AS (SELECT feed, load_date, count(DISTINCT file_id) AS files,
+             lag(load_date) OVER (PARTITION BY feed ORDER BY load_date) AS previous
+      FROM f GROUP BY feed, load_date),
+k AS (SELECT DISTINCT d.feed, d.load_date, d.previous, f.c
+      FROM d JOIN f ON f.feed = d.feed AND f.load_date IN (d.load_date, d.previous)
+      WHERE d.previous IS NOT NULL),
+t AS (SELECT d.feed, d.load_date, c, list_sort(list_distinct(list(t) || CASE
+             WHEN count(DISTINCT file_id) < any_value(files) THEN ['absent'] ELSE [] END)) AS types
+      FROM d JOIN f USING (feed, load_date) GROUP BY ALL)
+SELECT k.feed, k.load_date, k.c, k.previous, coalesce(o.types, ['absent']) AS old_types,
+       coalesce(n.types, ['absent']) AS new_types
+FROM k LEFT JOIN t o ON o.feed = k.feed AND o.load_date = k.previous AND o.c = k.c
+       LEFT JOIN t n ON n.feed = k.feed AND n.load_date = k.load_date AND n.c = k.c
+WHERE old_types <> new_types"""
+
 RERUN_CHANGES_SQL = _rerun_sql("green", "green_trips") + " UNION ALL " + _rerun_sql("fhvhv", "hv_trips")
 
 DEDUP_CURRENT_TRIPS_SQL = f"SELECT *, count(*) AS copies FROM {_cur('hv_trips')} GROUP BY ALL"

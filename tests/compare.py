@@ -8,7 +8,8 @@ import math
 
 import duckdb
 
-TRIP_TABLES = ("green_trips", "hv_trips", "taxi_zones", "calendar_days", "landed_files")
+TRIP_TABLES = ("green_trips", "hv_trips", "taxi_zones", "calendar_days", "landed_files",
+               "landed_file_columns")
 
 
 def duck_connection(tables_dir: str, tables=TRIP_TABLES):

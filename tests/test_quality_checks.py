@@ -43,7 +43,14 @@ def test_lookup_miss_report(spark, odd):
         "(SELECT full_date FROM calendar_days)), 0 FROM hv_trips").fetchall()[0]
 
 
-def test_schema_drift_lists_kind_changes(spark, odd):
-    rows = landing_audit.landed_schema_drift(spark, odd).collect()
-    assert all(r.previous_kind != r.kind for r in rows)
-    assert {r.feed for r in rows} <= {"green", "fhvhv"}
+def test_schema_drift_reports_exactly_the_changed_column(spark):
+    import datetime as dt
+
+    first, second = dt.date(2023, 1, 5), dt.date(2023, 1, 6)
+    rows = [(1, "green", first, 1, "VendorID", "bigint"), (1, "green", first, 1, "extra", "double"),
+            (2, "green", second, 1, "old_run", "string"), (3, "green", second, 2, "EXTRA", "double"),
+            (3, "green", second, 2, "vendorid", "double")]
+    df = spark.createDataFrame(rows, "file_id long, feed string, load_date date, run int, "
+                                     "column_name string, column_type string")
+    assert [tuple(r) for r in landing_audit.schema_changes(df).collect()] == [
+        ("green", second, "VENDORID", first, ["bigint"], ["double"])]
