@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
+from starfold.operators.broadcast import small_local_copy
 from starfold.operators.sinks import land_raw_batch, quote_table, read_landing
 from starfold.plans.facts import (FHVHV_FACT_SQL, GREEN_FACT_SQL, build_fact,
                                   feed_dimensions, write_fact)
@@ -20,7 +21,7 @@ from starfold.plans.feeds import FEED_TABLES, FEEDS
 from starfold.plans.loads import STAGING_DATABASE, load_feed, staging_table
 from starfold.session import scratch_path
 from starfold.sources.files import read_table
-from starfold.sources.landing import BATCH, RUN, current_rows, landing_runs
+from starfold.sources.landing import BATCH, RUN, split_by_run
 from starfold.spec import FeedSpec
 
 
@@ -74,36 +75,28 @@ def record_run(spark: SparkSession, log_path: str, run) -> None:
 
 
 def apply_landing_runs(spark: SparkSession, raw: DataFrame, spec: FeedSpec, dims,
-                       fact_path: str, log_path: str, runs_per_commit: int | None = None,
-                       max_commits: int | None = None) -> int:
+                       fact_path: str, log_path: str, max_runs: int | None = None) -> int:
     """Bring the fact at ``fact_path`` up to date with the runs in ``raw``.
 
-    Runs newer than the last logged one are applied oldest first, up to
-    ``runs_per_commit`` at a time: the fact partitions of the load dates the
-    runs carry are rebuilt from the latest of those runs and replaced
-    (dynamic partition overwrite), then the newest applied run is logged.
-    A crash between the two steps only repeats an idempotent overwrite.
-    ``max_commits`` stops early, as an interrupted job would. Returns the
-    number of commits made.
+    Runs newer than the last logged one are applied oldest first. Each replaces
+    the fact partitions of the load dates that it carries, also those that end
+    up without fact rows, and is then logged. A stop between the two steps only
+    repeats the replacement. ``max_runs`` stops early, as an interruption
+    would. Returns the number of runs applied.
     """
     done = last_applied_run(spark, log_path)
     pending = raw if done is None else raw.where(F.col(RUN) > F.lit(done))
-    runs = landing_runs(pending)
-    step = runs_per_commit or max(len(runs), 1)
-    commits = 0
-    for start in range(0, len(runs), step):
-        if max_commits is not None and commits >= max_commits:
-            break
-        group = runs[start:start + step]
-        batch = pending.where(F.col(RUN).between(F.lit(group[0]), F.lit(group[-1])))
-        fact = build_fact(current_rows(batch), spec, dims, keep=("LOAD_DATE",))
-        (fact.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("LOAD_DATE")
-         .parquet(fact_path))
-        record_run(spark, log_path, group[-1])
-        commits += 1
-    return commits
+    dates: dict = {}
+    for run, date in pending.select(RUN, BATCH).distinct().orderBy(RUN, BATCH).collect():
+        dates.setdefault(run, []).append(date)
+    runs = list(dates)[:max_runs]
+    for run in runs:
+        for date in dates[run]:
+            batch = pending.where((F.col(RUN) == F.lit(run)) & (F.col(BATCH) == F.lit(date)))
+            build_fact(batch, spec, dims).write.mode("overwrite").parquet(
+                f"{fact_path}/LOAD_DATE={date}")
+        record_run(spark, log_path, run)
+    return len(runs)
 
 
 def read_partitioned_fact(spark: SparkSession, fact_path: str, spec: FeedSpec) -> DataFrame:
@@ -111,32 +104,36 @@ def read_partitioned_fact(spark: SparkSession, fact_path: str, spec: FeedSpec) -
     return df.select(*spec.fact_order, F.col("LOAD_DATE").cast("date").alias("LOAD_DATE"))
 
 
-def _incremental_job(spark: SparkSession, tables_dir: str, feed: str,
-                     runs_per_commit: int | None) -> DataFrame:
-    """Apply every pending run of the feed's table to a fresh fact folder.
-
-    A first pass over history applies all pending runs in one commit (the
-    result equals applying them one by one); later calls on the same folders
-    apply only newer runs.
-    """
+def _incremental_job(spark: SparkSession, tables_dir: str, feed: str, folder: str | None,
+                     max_runs: int | None) -> DataFrame:
     spec = FEEDS[feed]
-    zones = read_table(spark, tables_dir, "taxi_zones")
-    calendar = read_table(spark, tables_dir, "calendar_days")
-    raw = read_table(spark, tables_dir, FEED_TABLES[feed])
-    base = scratch_path(spark, f"{feed}_incremental")
-    dims = feed_dimensions(spark, spec, zones, calendar)
-    apply_landing_runs(spark, raw, spec, dims, f"{base}/fact", f"{base}/_runs", runs_per_commit)
-    return read_partitioned_fact(spark, f"{base}/fact", spec)
-
-
-def incremental_green_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Green fact kept current per load date by applying landing runs in order."""
-    return _incremental_job(spark, tables_dir, "green", runs_per_commit=None)
+    zones = small_local_copy(read_table(spark, tables_dir, "taxi_zones"))
+    calendar = small_local_copy(read_table(spark, tables_dir, "calendar_days"))
+    dims = feed_dimensions(spark, spec,
+                           zones if zones is not None else read_table(spark, tables_dir, "taxi_zones"),
+                           calendar if calendar is not None
+                           else read_table(spark, tables_dir, "calendar_days"))
+    raw = split_by_run(read_table(spark, tables_dir, FEED_TABLES[feed]),
+                       scratch_path(spark, f"{feed}_runs"))
+    folder = folder or scratch_path(spark, f"{feed}_incremental")
+    apply_landing_runs(spark, raw, spec, dims, f"{folder}/fact", f"{folder}/_runs", max_runs)
+    return read_partitioned_fact(spark, f"{folder}/fact", spec)
+
+
+def incremental_green_fact(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                           max_runs: int | None = None) -> DataFrame:
+    """Green fact kept current per load date by applying landing runs in order.
+
+    ``folder`` holds the fact and the run log: a later call with the same folder
+    applies only newer runs. Without it, a new fact is built.
+    """
+    return _incremental_job(spark, tables_dir, "green", folder, max_runs)
 
 
-def incremental_fhvhv_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """High-volume fact kept current per load date by applying landing runs in order."""
-    return _incremental_job(spark, tables_dir, "fhvhv", runs_per_commit=None)
+def incremental_fhvhv_fact(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                           max_runs: int | None = None) -> DataFrame:
+    """High-volume fact kept current by landing runs; see :func:`incremental_green_fact`."""
+    return _incremental_job(spark, tables_dir, "fhvhv", folder, max_runs)
 
 
 # ---- both feeds end to end -------------------------------------------------------

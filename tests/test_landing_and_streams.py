@@ -7,13 +7,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows, normalized, spark_rows
+from compare import assert_same_rows, spark_rows
 from starfold.operators.sinks import land_raw_batch, read_landing
-from starfold.plans.facts import feed_dimensions
-from starfold.plans.feeds import FHVHV
-from starfold.plans.landing import apply_landing_runs, read_partitioned_fact
+from starfold.plans import landing
 from starfold.sources.landing import current_rows, landing_runs
 from starfold.streaming import jobs
 from starfold.streaming import landing_stream as ls
@@ -44,23 +44,29 @@ def test_current_rows_keep_latest_run_and_repeats(spark):
     assert current_rows(df).columns == df.columns
 
 
-def test_incremental_fact_resumes_after_a_stop(spark, small, tmp_dir):
-    raw = spark.read.parquet(f"{small}/hv_trips.parquet")
-    dims = feed_dimensions(spark, FHVHV, spark.read.parquet(f"{small}/taxi_zones.parquet"),
-                           spark.read.parquet(f"{small}/calendar_days.parquet"))
-    one = os.path.join(tmp_dir, "one")
-    two = os.path.join(tmp_dir, "two")
-    apply_landing_runs(spark, raw, FHVHV, dims, f"{one}/fact", f"{one}/log", runs_per_commit=60)
-    made = apply_landing_runs(spark, raw, FHVHV, dims, f"{two}/fact", f"{two}/log",
-                              runs_per_commit=25, max_commits=2)
-    assert made == 2
-    apply_landing_runs(spark, raw, FHVHV, dims, f"{two}/fact", f"{two}/log", runs_per_commit=25)
-    # Applying again changes nothing.
-    assert apply_landing_runs(spark, raw, FHVHV, dims, f"{two}/fact", f"{two}/log") == 0
-    a = read_partitioned_fact(spark, f"{one}/fact", FHVHV)
-    b = read_partitioned_fact(spark, f"{two}/fact", FHVHV)
-    assert normalized(spark_rows(a)) == normalized(spark_rows(b))
-    assert a.count() > 0
+@pytest.mark.parametrize("job,table,sql", [
+    (landing.incremental_green_fact, "green_trips", landing.INCREMENTAL_GREEN_FACT_SQL),
+    (landing.incremental_fhvhv_fact, "hv_trips", landing.INCREMENTAL_FHVHV_FACT_SQL)])
+def test_incremental_fact_resumes_after_a_stop(spark, odd, tmp_dir, job, table, sql):
+    """Three load dates with reruns; the last rerun of one leaves it without fact rows."""
+    trips = spark.read.parquet(f"{odd}/{table}.parquet")
+    dates = [r[0] for r in trips.groupBy("load_date").agg(F.count_distinct("landed_at").alias("n"))
+             .orderBy(F.desc("n"), "load_date").limit(3).collect()]
+    trips = trips.where(F.col("load_date").isin(dates))
+    rerun = trips.where(F.col("load_date") == dates[0]).withColumn(
+        "landed_at", F.lit(D(2024, 1, 1))).withColumn("PULocationID", F.lit(-1).cast("bigint"))
+    trips.unionByName(rerun).write.parquet(f"{tmp_dir}/in/{table}.parquet")
+    for name in ("taxi_zones", "calendar_days"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{tmp_dir}/in/{name}.parquet")
+    con = duckdb.connect()
+    for name in (table, "taxi_zones", "calendar_days"):
+        con.sql(f"CREATE VIEW {name} AS FROM '{tmp_dir}/in/{name}.parquet/*.parquet'")
+    want = con.sql(sql).fetchall()
+    job(spark, f"{tmp_dir}/in", f"{tmp_dir}/out", max_runs=2)
+    for _ in range(2):  # applying again changes nothing
+        got = job(spark, f"{tmp_dir}/in", f"{tmp_dir}/out")
+        assert_same_rows(got, want)
+    assert got.where(F.col("load_date") == dates[0]).isEmpty() and want
 
 
 HV = ("hvfhs_license_num string, pickup_datetime timestamp_ntz, PULocationID bigint, "
@@ -155,3 +161,14 @@ def test_late_rows_report(spark, tmp_dir):
     assert rows[D(2023, 1, 2, 2, 10)].watermark is None
     assert rows[D(2023, 1, 3, 2, 10)].future_rows == 1
     assert rows[D(2023, 1, 3, 2, 10)].watermark == D(2023, 1, 1, 21, 55)
+
+
+def test_a_trip_on_the_deduplication_watermark_is_kept(spark, tmp_dir):
+    day, late = dt.date(2023, 1, 5), D(2023, 1, 2, 12, 0)
+    rows = [("HV0003", D(2023, 1, 4, 12, 0), 1, 1.0, day, D(2023, 1, 5, 2)),
+            ("HV0003", late, 1, 2.0, day, D(2023, 1, 5, 3)),
+            ("HV0003", late - dt.timedelta(seconds=1), 1, 3.0, day, D(2023, 1, 5, 3))]
+    raw = spark.createDataFrame(rows, HV)
+    sink, _ = run_stream(spark, raw, tmp_dir, ls.start_dedup)
+    got = spark.read.schema(raw.schema).parquet(sink).collect()
+    assert sorted(r.base_passenger_fare for r in got) == [1.0, 2.0]
