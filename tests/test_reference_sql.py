@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck_connection
-from starfold.plans import facts, landing, landing_audit, loads, quality, reports
+from starfold.plans import facts, landing, landing_audit, loads, quality, reports, warehouse
 
 CASES = [
     (facts.green_fact, facts.GREEN_FACT_SQL),
@@ -20,8 +20,10 @@ CASES = [
     (landing.refresh_feeds, landing.REFRESH_FEEDS_SQL),
     (landing.land_raw_batch_job, landing.LANDED_HV_TRIPS_SQL),
     (landing.read_landed_batch_job, landing.LANDED_GREEN_BATCH_SQL),
-    (landing.incremental_green_fact, landing.INCREMENTAL_GREEN_FACT_SQL),
-    (landing.incremental_fhvhv_fact, landing.INCREMENTAL_FHVHV_FACT_SQL),
+    (landing_audit.landed_schema_drift, landing_audit.LANDED_SCHEMA_DRIFT_SQL),
+    (warehouse.load_reconciliation, warehouse.LOAD_RECONCILIATION_SQL),
+    (warehouse.daily_totals_as_reported, warehouse.DAILY_TOTALS_AS_REPORTED_SQL),
+    (warehouse.peak_trips_underway, warehouse.PEAK_TRIPS_UNDERWAY_SQL),
     (landing_audit.late_arrivals, landing_audit.LATE_ARRIVALS_SQL),
     (landing_audit.rerun_changes, landing_audit.RERUN_CHANGES_SQL),
     (landing_audit.landing_batch_audit, landing_audit.LANDING_BATCH_AUDIT_SQL),
