@@ -68,19 +68,20 @@ def with_base_measures(df: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, SPACES, "") != "")
-    measured = _let(words, lambda w: F.struct(F.size(w).alias("words"),
-                                              _repeated_words(w).alias("repeated")))
-    measured_lines = _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
-    result = df.withColumn("__measured", measured).withColumns({
-        "n_words": F.col("__measured.words").cast("long"),
-        "word_chars": F.char_length(F.translate(text, SPACES, "")).cast("long"),
-        "n_symbols": (F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, "")))
-        .cast("long"),
-        "n_dup_lines": measured_lines.cast("long"),
-        "n_repeat_words": F.col("__measured.repeated").cast("long"),
-    }).drop("__measured")
-    return result.withColumn("base_failed", (F.col("n_words") < 50) | (
-        100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+    measured = _let(words, lambda w: F.struct(
+        F.size(w).cast("long").alias("n_words"),
+        F.char_length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
+        (F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, ""))).cast("long")
+        .alias("n_symbols"),
+        _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
+        .alias("n_dup_lines"),
+        _repeated_words(w).cast("long").alias("n_repeat_words")))
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in names]
+    # Later filters on a generator's columns don't measure the texts again.
+    return df.select(*kept, F.inline(F.array(measured))).withColumn(
+        "base_failed", (F.col("n_words") < 50) | (
+            100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
 def rule_measures(text_col: str = "text") -> dict[str, Column]:
