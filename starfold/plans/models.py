@@ -111,32 +111,32 @@ def hourly_pickups(trips: DataFrame) -> DataFrame:
 
 def zone_demand_forecast(spark: SparkSession, tables_dir: str, cutoff: str = "2023-03-18",
                          horizon_end: str = "2023-03-31 23:00:00",
-                         history_weeks: int = 6) -> DataFrame:
-    """Forecast hourly pickups per zone after ``cutoff`` from the hours before it.
+                         weekly_fade: float = 0.8) -> DataFrame:
+    """Forecast hourly pickups per zone after ``cutoff`` from all hours before it.
 
     The model is a seasonal median: for every zone, weekday and hour of day,
-    the median count of that hour over the last ``history_weeks`` weeks
-    before the cutoff, hours without trips counting as 0. A median keeps
-    sparse zones at their usual zero and busy zones at their typical level,
-    which is what an absolute-error target rewards. The profile table is
-    saved as the model; the forecast has one row per zone with earlier trips
-    and hour of the horizon.
+    the weighted median count of that hour over all earlier weeks, hours without
+    trips counting as 0. A week weighs ``weekly_fade`` times the week after it.
+    A median keeps sparse zones at their usual zero and busy zones at their
+    typical level, which is what an absolute-error target rewards. The profile
+    table is saved as the model; the forecast has one row per zone with earlier
+    trips and hour of the horizon.
     """
     hv = read_current(spark, tables_dir, "hv_trips")
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    start = cut - F.expr(f"INTERVAL {history_weeks * 7} DAYS")
     counts = hourly_pickups(hv.where(col("pickup_datetime") < cut))
     zones = counts.select("pu_location_id").distinct()
-    hist = counts.where(F.col("hour_start") >= start)
-    slot = [F.dayofweek("hour_start").alias("dow"), F.hour("hour_start").alias("hod")]
-    # At most history_weeks counts per slot: the non-zero ones, padded with zeros.
-    seen = hist.groupBy("pu_location_id", *slot).agg(F.collect_list("trips").alias("seen"))
-    padded = F.concat(F.col("seen"), F.array_repeat(F.lit(0.0),
-                                                    F.lit(history_weeks) - F.size("seen")))
-    ordered = F.sort_array(padded)
-    lo, hi = (history_weeks + 1) // 2, history_weeks // 2 + 1
-    median = (F.element_at(ordered, lo) + F.element_at(ordered, hi)) / 2
-    model = seen.select("pu_location_id", "dow", "hod", median.alias("median_trips"))
+    slot = ["pu_location_id", "dow", "hod"]
+    weeks_ago = F.floor((F.datediff(cut, F.col("hour_start")) - 1) / 7)
+    weighed = counts.select("pu_location_id", F.dayofweek("hour_start").alias("dow"),
+                            F.hour("hour_start").alias("hod"), "trips",
+                            F.pow(F.lit(weekly_fade), weeks_ago).alias("weight"))
+    # The largest count that hours with half of all weight reach; the weights of
+    # all weeks add up to 1 / (1 - weekly_fade). A slot has one row per week.
+    reached = F.sum("weight").over(Window.partitionBy(*slot).orderBy(F.desc("trips")))
+    model = (weighed.withColumn("reached", reached)
+             .where(F.col("reached") >= 0.5 / (1 - weekly_fade))
+             .groupBy(*slot).agg(F.max("trips").alias("median_trips")))
     model_path = scratch_path(spark, "zone_demand_model")
     model.write.mode("overwrite").parquet(model_path)
     model = spark.read.parquet(model_path)
