@@ -76,9 +76,9 @@ def fact_rejects(raw: DataFrame, spec: FeedSpec, dims: dict[str, DimensionTable]
                       "reasons")
 
 
-def write_fact(fact: DataFrame, spec: FeedSpec, output_path: str) -> str:
-    """Write the fact, replacing the output folder (``spec.output_files`` files if set)."""
-    return sink_parquet_overwrite(fact, output_path, spec.output_files)
+def write_fact(fact: DataFrame, output_path: str, files: int | None = None) -> str:
+    """Write the fact, replacing the output folder; as ``files`` files if given."""
+    return sink_parquet_overwrite(fact, output_path, files)
 
 
 def run_fact(spark: SparkSession, spec: FeedSpec, raw_input_path: str, output_path: str,
@@ -92,7 +92,7 @@ def run_fact(spark: SparkSession, spec: FeedSpec, raw_input_path: str, output_pa
         zones, calendar = zones.cache(), calendar.cache()
     try:
         dims = feed_dimensions(spark, spec, zones, calendar)
-        write_fact(build_fact(raw, spec, dims), spec, output_path)
+        write_fact(build_fact(raw, spec, dims), output_path, spec.output_files)
         if rejects_path:
             fact_rejects(raw, spec, dims).write.mode("overwrite").parquet(rejects_path)
     finally:
@@ -157,7 +157,7 @@ def _rejects_job(spark: SparkSession, tables_dir: str, spec: FeedSpec, table: st
     raw = read_table(spark, tables_dir, table)
     dims = feed_dimensions(spark, spec, zones, calendar)
     base = scratch_path(spark, f"{spec.name}_build")
-    write_fact(build_fact(raw, spec, dims), spec, f"{base}/fact")
+    write_fact(build_fact(raw, spec, dims), f"{base}/fact")
     rejects_path = f"{base}/rejects"
     fact_rejects(raw, spec, dims).write.mode("overwrite").parquet(rejects_path)
     out = spark.read.parquet(rejects_path)

@@ -154,7 +154,7 @@ def refresh_feeds_at(spark: SparkSession, tables_dir: str, base: str,
         raw = spark.read.parquet(landing)
         fact_path = f"{base}/fact/{feed}"
         write_fact(build_fact(raw, spec, feed_dimensions(spark, spec, zones, calendar)),
-                   spec, fact_path)
+                   fact_path)
         table = staging_table(spark, feed, database or STAGING_DATABASE)
         load_feed(spark, spec, fact_path, table)
         counts.append(spark.table(quote_table(table)).agg(F.count(F.lit(1)).alias("loaded_rows"))

@@ -105,7 +105,7 @@ def _load_job(spark: SparkSession, tables_dir: str, spec: FeedSpec, table: str)
     calendar = read_table(spark, tables_dir, "calendar_days")
     raw = read_table(spark, tables_dir, table)
     fact_path = scratch_path(spark, f"{spec.name}_fact")
-    write_fact(build_fact(raw, spec, feed_dimensions(spark, spec, zones, calendar)), spec, fact_path)
+    write_fact(build_fact(raw, spec, feed_dimensions(spark, spec, zones, calendar)), fact_path)
     target = load_feed(spark, spec, fact_path, staging_table(spark, spec.name))
     return spark.table(quote_table(target))
 

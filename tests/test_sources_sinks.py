@@ -66,9 +66,9 @@ def test_fhvhv_fact_is_written_as_ten_files(spark, small, tmp_dir):
     dims = feed_dimensions(spark, FHVHV, spark.read.parquet(f"{small}/taxi_zones.parquet"),
                            spark.read.parquet(f"{small}/calendar_days.parquet"))
     out = os.path.join(tmp_dir, "fact")
-    write_fact(build_fact(raw, FHVHV, dims), FHVHV, out)
+    write_fact(build_fact(raw, FHVHV, dims), out, FHVHV.output_files)
     assert len(glob.glob(os.path.join(out, "part-*.parquet"))) == 10
-    write_fact(build_fact(raw, FHVHV, dims), FHVHV, out)
+    write_fact(build_fact(raw, FHVHV, dims), out, FHVHV.output_files)
     assert spark.read.parquet(out).count() == build_fact(raw, FHVHV, dims).count()
 
 
