@@ -48,7 +48,9 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def permute(digits: Column, key: str) -> Column:
     """Permutes an array of structs (``base``, ``radix``, ``digit``) under the key."""
     def one_round(state: Column, number: Column) -> Column:
-        mine = lambda i: i % 2 == number % 2
+        def mine(i: Column) -> Column:
+            return i % 2 == number % 2
+
         others = F.transform(state, lambda d, i: F.when(mine(i), F.lit("")).otherwise(
             d["digit"].cast("string")))
         seed = F.sha2(F.concat_ws(",", F.lit(key), number.cast("string"), others), 256)
@@ -93,8 +95,11 @@ def _weighted_sum(figures: Column) -> Column:
 def _card(value: Column, key: str) -> Column:
     figures = F.regexp_replace(value, "[ -]", "")
     body = permute_text(F.substring(value, F.lit(1), F.char_length(value) - 1), key)
-    check = lambda b: F.pmod(-_weighted_sum(
-        F.concat(F.regexp_replace(b, "[ -]", ""), F.lit("0"))), F.lit(10))
+
+    def check(b: Column) -> Column:
+        return F.pmod(-_weighted_sum(F.concat(F.regexp_replace(b, "[ -]", ""), F.lit("0"))),
+                      F.lit(10))
+
     return F.when(_weighted_sum(figures) % 10 == 0,
                   _let(body, lambda b: F.concat(b, check(b).cast("string"))))
 

@@ -41,7 +41,9 @@ def _repeated_words(words: Column) -> Column:
     Windows are compared by 64-bit hashes: sorted, equal ones are neighbours.
     """
     def covered(windows: Column) -> Column:
-        hash_at = lambda i: F.get(windows, i)["hash"]
+        def hash_at(i: Column) -> Column:
+            return F.get(windows, i)["hash"]
+
         repeats = F.filter(windows, lambda w, i: (w["hash"] == hash_at(i - 1))
                            | (w["hash"] == hash_at(i + 1)))
         starts = F.sort_array(F.transform(repeats, lambda w: w["at"]))
