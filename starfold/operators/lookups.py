@@ -62,17 +62,15 @@ def match_counts(dim: DimensionTable, role: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias(f"{role}__n")))
 
 
-def with_match_counts(fact: DataFrame, dims: dict[str, DimensionTable], lookups,
-                      broadcast_counts: bool = True) -> DataFrame:
+def with_match_counts(fact: DataFrame, dims: dict[str, DimensionTable], lookups) -> DataFrame:
     """Add ``<output>__n``, the number of dimension rows each lookup matches.
 
     The fact keeps every row: each count table holds one row per id, so the
-    left joins never fan out. A NULL count means no match.
+    left joins never fan out. A NULL count means no match. Counts carry no
+    broadcast hint: the planner broadcasts those below its size threshold.
     """
     for spec in lookups:
         counts = match_counts(dims[spec.dimension], spec.output)
-        if broadcast_counts:
-            counts = F.broadcast(counts)
         fact = fact.join(counts, lookup_value(spec) == counts[f"{spec.output}__id"], "left")
         fact = fact.drop(f"{spec.output}__id")
     return fact

@@ -63,6 +63,14 @@ TS = "timestamp_ntz"
 
 GREEN = FeedSpec(
     name="green",
+    raw_schema=(
+        "VendorID bigint, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "
+        "store_and_fwd_flag string, RatecodeID double, PULocationID bigint, DOLocationID bigint, "
+        "passenger_count double, trip_distance double, fare_amount double, extra double, "
+        "mta_tax double, tip_amount double, tolls_amount double, ehail_fee double, "
+        "improvement_surcharge double, total_amount double, payment_type double, trip_type double, "
+        "congestion_surcharge double, load_date date, landed_at timestamp_ntz"
+    ),
     lookups=(
         Lookup("VENDOR_KEY", "VENDORID", "vendor"),
         Lookup("TRIP_TYPE_KEY", "TRIP_TYPE", "trip_type"),
@@ -116,6 +124,16 @@ GREEN = FeedSpec(
 
 FHVHV = FeedSpec(
     name="fhvhv",
+    raw_schema=(
+        "hvfhs_license_num string, dispatching_base_num string, originating_base_num string, "
+        "request_datetime timestamp_ntz, on_scene_datetime timestamp_ntz, "
+        "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, PULocationID bigint, "
+        "DOLocationID bigint, trip_miles double, trip_time bigint, base_passenger_fare double, "
+        "tolls double, bcf double, sales_tax double, congestion_surcharge double, "
+        "airport_fee double, tips double, driver_pay double, shared_request_flag string, "
+        "shared_match_flag string, access_a_ride_flag string, wav_request_flag string, "
+        "wav_match_flag string, load_date date, landed_at timestamp_ntz"
+    ),
     lookups=(
         Lookup("HVFHS_LICENSE_KEY", "HVFHS_LICENSE_NUM", "licence"),
         Lookup("PICK_UP_LOCATION_KEY", "PULOCATIONID", "zone"),

@@ -62,6 +62,7 @@ class FeedSpec:
     """Everything needed to build and load one feed's fact."""
 
     name: str
+    raw_schema: str  # columns of the landed files, as a DDL string
     lookups: tuple[Lookup, ...]
     carried: tuple[str, ...]
     fact_order: tuple[str, ...]

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, spark_rows
 from starfold.operators.sinks import land_raw_batch, read_landing
 from starfold.plans import landing
+from starfold.plans.facts import build_fact
+from starfold.plans.feeds import FHVHV, GREEN
 from starfold.sources.landing import current_rows, landing_runs
 from starfold.streaming import jobs
 from starfold.streaming import landing_stream as ls
@@ -161,6 +163,28 @@ def test_late_rows_report(spark, tmp_dir):
     assert rows[D(2023, 1, 2, 2, 10)].watermark is None
     assert rows[D(2023, 1, 3, 2, 10)].future_rows == 1
     assert rows[D(2023, 1, 3, 2, 10)].watermark == D(2023, 1, 1, 21, 55)
+    raw.write.parquet(f"{tmp_dir}/hv_trips.parquet")
+    late = {r.landed_at: r.late_rows for r in jobs.stream_late_rows(spark, tmp_dir).collect()}
+    # Only the 21:00 trip's window had closed when its run landed.
+    assert late == {run: int(run == D(2023, 1, 3, 2, 10)) for run in rows}
+
+
+@pytest.mark.parametrize("table,spec", [("hv_trips", FHVHV), ("green_trips", GREEN)])
+def test_stopped_feed_streams_lose_and_repeat_nothing(spark, odd, tmp_dir, table, spec):
+    raw = jobs.landed_rows(spark, odd, table, spec)
+    assert raw.columns == spark.read.parquet(f"{odd}/{table}.parquet").columns
+    raw = raw.where(F.col("landed_at").isin(landing_runs(raw)[:4])).cache()
+    if spec is GREEN:
+        sink, _ = run_stream(spark, raw, tmp_dir, ls.start_green_ingest, stop_after=2)
+        got, want = spark.read.schema(raw.schema).parquet(sink).select(*raw.columns), raw
+    else:
+        dims = ls.fhvhv_dims(spark, spark.read.parquet(f"{odd}/taxi_zones.parquet"),
+                             spark.read.parquet(f"{odd}/calendar_days.parquet"))
+        sink, _ = run_stream(spark, raw, tmp_dir, lambda stream, *folders: ls.start_fhvhv_fact(
+            stream, dims, *folders), stop_after=2)
+        got, want = spark.read.parquet(sink), build_fact(raw, spec, dims)
+    assert_same_rows(got, spark_rows(want))
+    assert not want.isEmpty()
 
 
 def test_a_trip_on_the_deduplication_watermark_is_kept(spark, tmp_dir):
