@@ -83,18 +83,26 @@ def _may_be_similar(a: str, b: str) -> Column:
     return 7 * F.least(n - i, m - j) >= 3 * (n + m)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs that pass the other two orders and then the exact comparison."""
-    def first(s: str) -> Column:
-        return F.slice(s, 1, _size_quarter(s))
+def _verified(pairs: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs that pass the other two orders and then the exact comparison.
 
-    def last(s: str) -> Column:
-        return F.slice(s, -_size_quarter(s), _size_quarter(s))
+    Only the sets that occur in a pair are built, each from one of its documents.
+    """
+    def quarter(s: str) -> Column:
+        return F.size(s) - F.ceil(F.size(s) * 3 / 4).cast("int") + 1
 
-    def _size_quarter(s: str) -> Column:
-        n = F.size(s)
-        return n - F.ceil(n * 3 / 4).cast("int") + 1
+    def first(s: str) -> Column:
+        return F.slice(s, 1, quarter(s))
 
+    def last(s: str) -> Column:
+        return F.slice(s, -quarter(s), quarter(s))
+
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    chosen = sized_broadcast(sizes.join(keys, "key", "left_semi").groupBy("key")
+                             .agg(F.min("id").alias("chosen_id")).select("chosen_id"))
+    sets = (texts.join(chosen, F.col("id").eqNullSafe(F.col("chosen_id")), "left_semi")
+            .select("text").mapInArrow(_sets, "key long, hashes array<long>")
+            .dropDuplicates(["key"]))
     a = sets.select(F.col("key").alias("a"), F.col("hashes").alias("x"))
     b = sets.select(F.col("key").alias("b"), F.col("hashes").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
@@ -159,32 +167,27 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id",
             "token", "key", "n", "place", F.col("lead.key").alias("lead_key"),
             F.col("lead.n").alias("lead_n"), F.col("lead.place").alias("lead_place")), "shared")
 
-    # Whole sets of the documents that share an entry, each set once.
-    meeting = shared.select("key").distinct()
-    chosen = sizes.join(meeting, "key", "left_semi").groupBy("key").agg(F.min("id").alias("id"))
-    sets = written(texts.join(sized_broadcast(chosen.select("id")), "id", "left_semi")
-                   .select("text").mapInArrow(_sets, "key long, hashes array<long>")
-                   .dropDuplicates(["key"]), "sets")
-
-    pairs = shared.where("key <> lead_key").where(_may_be_similar("", "lead_")).select(
+    pairs = written(shared.where("key <> lead_key").where(_may_be_similar("", "lead_")).select(
         F.least("key", "lead_key").alias("a"), F.greatest("key", "lead_key").alias("b"))
-    links = written(_verified(pairs.distinct(), sets), "links")
+        .distinct(), "pairs")
+    links = written(_verified(pairs, sizes, texts), "links")
     roots = connected_components(links)
 
     # Pairs of an entry that are still in different groups, all of them.
-    root = roots.select(F.col("node").alias("key"), "root")
-    lead_root = roots.select(F.col("node").alias("lead_key"), F.col("root").alias("lead_root"))
-    grouped = written(
-        shared.join(root, "key", "left").join(lead_root, "lead_key", "left")
-        .select("token", "key", "n", "place", F.coalesce("root", "key").alias("root"),
-                F.coalesce("lead_root", "lead_key").alias("lead_root")), "grouped")
+    root = sized_broadcast(roots.select(F.col("node").alias("key"), "root"))
+    lead_root = sized_broadcast(roots.select(F.col("node").alias("lead_key"),
+                                             F.col("root").alias("lead_root")))
+    grouped = (shared.join(root, "key", "left").join(lead_root, "lead_key", "left")
+               .select("token", "key", "n", "place", F.coalesce("root", "key").alias("root"),
+                       F.coalesce("lead_root", "lead_key").alias("lead_root")))
     apart = grouped.where("root <> lead_root").select(
         "token", *[F.col(c).alias(f"other_{c}") for c in ("key", "n", "place", "root")])
-    pairs = (grouped.join(apart, "token").where("root <> other_root")
-             .where(_may_be_similar("", "other_"))
-             .select(F.least("key", "other_key").alias("a"),
-                     F.greatest("key", "other_key").alias("b")).distinct())
-    more = written(_verified(pairs, sets), "more-links")
+    pairs = written(grouped.drop("lead_root").join(apart, "token").where("root <> other_root")
+                    .where(_may_be_similar("", "other_"))
+                    .select(F.least("key", "other_key").alias("a"),
+                            F.greatest("key", "other_key").alias("b"))
+                    .distinct().join(pairs, ["a", "b"], "left_anti"), "more-pairs")
+    more = written(_verified(pairs, sizes, texts), "more-links")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 
