@@ -1,15 +1,17 @@
 """Quality rules whose cutoffs are proven on labelled documents.
 
-A rule rejects a document whose measure (such as symbols per word) is above a
-cutoff. Cutoffs are not set by hand: for each stratum of documents and each
-measure, a grid of cutoffs is tested on the documents labelled good. A cutoff may
-be used only if so few good ones lie above it that, were the true rate of false
-rejection over its limit, so few would turn up with a chance of at most
-``1 - confidence``. The chance is the exact binomial tail. Both the limit and the
-chance are shared out over all tests (Bonferroni), so with the given confidence
-no stratum loses more than ``false_rejection`` of its good documents, by all
-rules together. Of the proven cutoffs the lowest is used. A stratum with too few
-labels to prove anything keeps all its documents.
+Each document gets one score, its poorest measure (such as symbols per word), and a
+document that scores above its stratum's cutoff is rejected. Cutoffs are not set by
+hand: for each stratum, cutoffs are tested on the documents labelled good, from the
+highest down to the first that fails. A cutoff passes if so few good ones lie above
+it that, were the true rate of false rejection over its limit, so few would turn up
+with a chance of at most ``1 - confidence``. The chance is the exact binomial tail.
+As the order is fixed and the first failure ends it, only the strata share the chance
+out (Bonferroni), not the cutoffs. So with the given confidence no stratum loses more
+than ``false_rejection`` of its good documents that pass the base rules.
+
+With the usual limits and four strata, 217 good labels prove a cutoff. A stratum with
+too few labels to prove anything keeps all its documents that pass the base rules.
 
 Measures are computed row by row with array functions, so no text is shuffled.
 """
@@ -87,7 +89,7 @@ def with_base_measures(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def rule_measures(text_col: str = "text") -> dict[str, Column]:
-    """The measures that rules cut: shares from 0 to 1, high for poor documents."""
+    """The measures that make up the score: shares from 0 to 1, high for poor documents."""
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     words, size = F.greatest(F.col("n_words"), F.lit(1)), F.greatest(F.char_length(text), F.lit(1))
     lower = F.char_length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
@@ -114,58 +116,52 @@ def _binomial_tail(k: Column, n: Column, rate: float) -> Column:
     return F.aggregate(F.sequence(F.lit(0).cast("long"), k), start, add, lambda s: s["sum"])
 
 
-def proven_cutoffs(good: DataFrame, measures: list[str], false_rejection: float = 0.02,
+def proven_cutoffs(good: DataFrame, false_rejection: float = 0.02,
                    confidence: float = 0.95) -> DataFrame:
-    """The lowest proven cutoff for each ``stratum`` and ``measure``.
+    """The lowest proven cutoff for each ``stratum``.
 
-    ``good`` has one row per document labelled good: its stratum and measures.
+    ``good`` has one row per document labelled good: its stratum and score.
     """
-    names = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"))
-                      for m in measures])
     # Documents above each cutoff, from one count per step of the grid.
-    step = F.ceil(F.col("m.value") * len(CUTOFFS)).cast("int")
-    counts = (good.select("stratum", F.explode(names).alias("m"))
-              .groupBy("stratum", F.col("m.measure").alias("measure"), step.alias("step")).count()
-              .groupBy("stratum", "measure")
+    step = F.ceil(F.col("score") * len(CUTOFFS)).cast("int")
+    counts = (good.groupBy("stratum", step.alias("step")).count()
+              .groupBy("stratum")
               .agg(F.collect_list(F.struct("step", "count")).alias("steps"),
                    F.sum("count").alias("n")))
     rejected = F.aggregate("steps", F.lit(0).cast("long"), lambda total, s: total + F.when(
         s["step"] > F.col("cutoff"), s["count"]).otherwise(0))
-    strata = max(1, good.select("stratum").distinct().count())
-    rate = false_rejection / len(measures)
-    chance = (1 - confidence) / (strata * len(measures) * len(CUTOFFS))
+    chance = (1 - confidence) / max(1, good.select("stratum").distinct().count())
     tested = (counts.withColumn("cutoff", F.explode(F.sequence(F.lit(0), F.lit(len(CUTOFFS) - 1))))
-              .select("stratum", "measure", "n", "cutoff", rejected.alias("k"))
+              .select("stratum", "n", "cutoff", rejected.alias("k"))
               # More hits than expected never prove a rate below the limit.
-              .where(F.col("k") <= F.col("n") * rate))
-    return (tested.where(_binomial_tail(F.col("k"), F.col("n"), rate) <= chance)
-            .groupBy("stratum", "measure")
-            .agg((F.min("cutoff") / len(CUTOFFS)).alias("cutoff")))
+              .where(F.col("k") <= F.col("n") * false_rejection))
+    # Lower cutoffs reject no fewer, so below the first failure all others fail too.
+    return (tested.where(_binomial_tail(F.col("k"), F.col("n"), false_rejection) <= chance)
+            .groupBy("stratum").agg((F.min("cutoff") / len(CUTOFFS)).alias("cutoff")))
 
 
 def with_quality_verdict(df: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                          text_col: str = "text", stratum_col: str = "lang",
                          false_rejection: float = 0.02, confidence: float = 0.95) -> DataFrame:
-    """``df`` with its base measures and ``kept``: no base rule and no proven cutoff rejects it.
+    """``df`` with its base measures and ``kept``: neither a base rule nor the proven cutoff rejects it.
 
     ``labels`` has the id column and ``quality`` (1: good). A null stratum is a
     stratum of its own. Without labels only the base rules reject. Strata are
     few (languages, kinds of source): their cutoffs are collected, at most one
-    per stratum and measure.
+    per stratum.
     """
     stratum = F.coalesce(F.col(f"`{stratum_col}`").cast("string"), F.lit(""))
-    measures = rule_measures(text_col)
+    score = F.greatest(*rule_measures(text_col).values())
     rows = with_base_measures(df, text_col)
     good = labels.where("quality = 1").select(F.col(f"`{id_col}`")).distinct()
     labelled = with_base_measures(df.join(sized_broadcast(good), id_col, "left_semi"), text_col)
     # Written once: the texts are measured again only for the verdicts.
-    folder = scratch_path(df.sparkSession, "labelled-measures")
+    folder = scratch_path(df.sparkSession, "labelled-scores")
     (labelled.where(~F.col("base_failed"))
-     .select(stratum.alias("stratum"), *[m.alias(name) for name, m in measures.items()])
-     .write.parquet(folder))
-    cutoffs = proven_cutoffs(df.sparkSession.read.parquet(folder), list(measures),
-                             false_rejection, confidence).collect()
+     .select(stratum.alias("stratum"), score.alias("score")).write.parquet(folder))
+    cutoffs = proven_cutoffs(df.sparkSession.read.parquet(folder), false_rejection,
+                             confidence).collect()
     broken = F.lit(False)
     for r in cutoffs:
-        broken |= (stratum == r["stratum"]) & (measures[r["measure"]] > r["cutoff"])
+        broken |= (stratum == r["stratum"]) & (score > r["cutoff"])
     return rows.withColumn("kept", ~F.col("base_failed") & ~broken)
