@@ -150,8 +150,7 @@ def with_pseudonyms(df: DataFrame, key: str, text_col: str = "text",
     """
     pattern = "|".join(f"(?:{p})" for p in PATTERNS.values())
     text = F.col(f"`{text_col}`")
-    # Every private value has a figure or an @; most texts have neither.
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     changed = F.transform("__found", lambda v: pseudonym(v, key))
     rest = F.split(text, pattern)
     parts = F.transform(rest, lambda part, i: F.concat(part, F.coalesce(
