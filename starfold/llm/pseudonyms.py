@@ -13,7 +13,10 @@ modulo its radix, and the next round shifts those. Each round can be undone, so
 no two values meet.
 
 Numbers and dates only count as private if they are valid: card numbers by
-their check digit, which is computed anew, dates by the calendar.
+their check digit, which is computed anew, dates by the calendar. Other numbers
+often stand beside a card number, such as its expiry date or security code. So
+card numbers in their usual groups are found and checked first, and each text is
+searched for those that are valid in it.
 """
 
 from __future__ import annotations
@@ -34,8 +37,15 @@ PATTERNS = {
     "date": r"(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\d-])",
     "social": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
+_OTHERS = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# A card number in any groups; it ends before a blank or dash that one of %s follows.
+_ANY_CARD = r"(?<!\d)\d(?:(?:[ -](?!%s))?\d){12,18}(?!\d)"
+PATTERNS["card"] = _ANY_CARD % _OTHERS
+# Up to 20 figures from the start of each number: one more than the longest card number.
+_CARD_START = r"(?<!\d)(?=(\d(?:[ -]?\d){12,19}))"
+_CARD_GROUPS = (r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}",
+                r"\d{4}[ -]\d{6}[ -]\d{4,5}")
 DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy")
 _FIRST_DAY, _YEARS, _DAYS = "1900-01-01", 200, 365
 
@@ -92,15 +102,38 @@ def _weighted_sum(figures: Column) -> Column:
                        lambda total, n: total + n)
 
 
+def _valid_card(value: Column) -> Column:
+    return _weighted_sum(F.regexp_replace(value, "[ -]", "")) % 10 == 0
+
+
+def _search_pattern(text: Column) -> Column:
+    """The pattern of all private values, with the valid card numbers of ``text`` spelt out."""
+    def grouped(start: Column) -> Column:
+        return F.array(*[F.regexp_extract(start, rf"^(?:{groups})(?!\d)", 0)
+                         for groups in _CARD_GROUPS])
+
+    starts = F.regexp_extract_all(text, F.lit(_CARD_START), F.lit(1))
+    cards = F.filter(F.array_distinct(F.flatten(F.transform(starts, grouped))),
+                     lambda c: F.when(c != "", _valid_card(c)).otherwise(False))
+
+    def with_cards(spelt: Column) -> Column:
+        card = F.concat(F.lit("(?:"), spelt, F.lit(r")(?!\d)"))
+        before, after = (_ANY_CARD % f"{_OTHERS}|%s").split("%s")
+        return F.when(spelt != "", F.concat(F.lit(rf"{_OTHERS}|(?<!\d)"), card,
+                                            F.lit(f"|{before}"), card, F.lit(after)))
+
+    return F.coalesce(_let(F.array_join(cards, "|"), with_cards),
+                      F.lit(f"{_OTHERS}|{PATTERNS['card']}"))
+
+
 def _card(value: Column, key: str) -> Column:
-    figures = F.regexp_replace(value, "[ -]", "")
     body = permute_text(F.substring(value, F.lit(1), F.char_length(value) - 1), key)
 
     def check(b: Column) -> Column:
         return F.pmod(-_weighted_sum(F.concat(F.regexp_replace(b, "[ -]", ""), F.lit("0"))),
                       F.lit(10))
 
-    return F.when(_weighted_sum(figures) % 10 == 0,
+    return F.when(_valid_card(value),
                   _let(body, lambda b: F.concat(b, check(b).cast("string"))))
 
 
@@ -148,16 +181,16 @@ def with_pseudonyms(df: DataFrame, key: str, text_col: str = "text",
     ``count_col`` is replaced). Dates outside 1900 to 2099 aren't private. The
     key is part of the query's plan: keep plans and logs as secret as the key.
     """
-    pattern = "|".join(f"(?:{p})" for p in PATTERNS.values())
-    text = F.col(f"`{text_col}`")
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    text, pattern = F.col(f"`{text_col}`"), F.col("__pattern")
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     changed = F.transform("__found", lambda v: pseudonym(v, key))
     rest = F.split(text, pattern)
     parts = F.transform(rest, lambda part, i: F.concat(part, F.coalesce(
         F.get("__changed", i), F.get("__found", i), F.lit(""))))
-    return (df.withColumn("__found", found).withColumn("__changed", changed)
+    return (df.withColumn("__pattern", _search_pattern(text))
+            .withColumn("__found", found).withColumn("__changed", changed)
             .withColumns({text_col: F.when(F.size("__found") > 0, F.array_join(parts, ""))
                           .otherwise(text),
                           count_col: F.coalesce(F.size(F.filter(
                               "__changed", lambda c: c.isNotNull())), F.lit(0)).cast("long")})
-            .drop("__found", "__changed"))
+            .drop("__pattern", "__found", "__changed"))
