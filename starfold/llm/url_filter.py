@@ -5,13 +5,13 @@ that fits a URL decides. URLs that rules allow and URLs that they block then
 train two variable-order Markov models over characters, and a URL without a rule
 is blocked when the blocked URLs' model explains it clearly better.
 
-A context is extended by one more character only while the longer gram makes up
-at least ``smallest_share`` of all training characters, so the models have at
-most (longest gram / smallest_share) entries whatever the number of URLs. That
-bounds the broadcast. A gram's log-ratio of the two models is stored as the
-difference to that of the gram without its first character. The sum over all
-known grams that end at a character is then the ratio at the longest of them,
-so scoring is one join and one sum. Scores are divided by the URL's length.
+Every gram of the training URLs counts, however many there are. A gram's log-ratio
+of the two models is stored as the difference to that of the gram without its first
+character. The sum over all known grams that end at a character is then the ratio at
+the longest of them, so scoring is one join and one sum. Models too large to
+broadcast are split: common grams, each at least ``COMMON_SHARE`` of all training
+characters and so of bounded number, are still broadcast, and only the others are
+joined by a shuffle. Scores are divided by the URL's length.
 
 The cutoff is calibrated on every fifth distinct training URL, which the counts
 leave out: a share of ``false_block_rate`` of the allowed ones scores above it.
@@ -19,15 +19,14 @@ leave out: a share of ``false_block_rate`` of the allowed ones scores above it.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starfold.operators.broadcast import MAX_BROADCAST_ROWS
 from starfold.session import scratch_path
 
 LONGEST_GRAM = 5
-SMALLEST_SHARE = 1 / 20_000
+COMMON_SHARE = 1 / 20_000
 _SCALE = 1_000_000  # scores are summed as whole millionths, so sums are exact
 
 
@@ -61,9 +60,8 @@ def _grams(text: str, longest: int) -> Column:
                                 lambda n: F.substring(padded, end - n + 2, n)))))
 
 
-def train_ratios(urls: DataFrame, longest: int = LONGEST_GRAM,
-                 smallest_share: float = SMALLEST_SHARE) -> DataFrame:
-    """Gram weights from distinct training URLs (columns ``text`` and ``blocked``).
+def train_ratios(urls: DataFrame, longest: int = LONGEST_GRAM) -> DataFrame:
+    """``gram``, ``weight`` and ``common`` from distinct training URLs (``text``, ``blocked``).
 
     A model's chance of a character after a context mixes its relative frequency
     there with one even guess over 100 characters, so no chance is zero.
@@ -75,8 +73,8 @@ def train_ratios(urls: DataFrame, longest: int = LONGEST_GRAM,
     totals = counts.where(size == 1).agg(F.sum("bad").alias("all_bad"),
                                          F.sum("good").alias("all_good"))
     all_bad, all_good = (int(x or 0) for x in totals.first())
-    least = math.ceil((all_bad + all_good) * smallest_share)
-    counts = counts.where(F.col("bad") + F.col("good") >= least)
+    counts = counts.withColumn("common", F.col("bad") + F.col("good")
+                               >= (all_bad + all_good) * COMMON_SHARE)
     context = counts.select(F.col("gram").alias("context"), F.col("bad").alias("context_bad"),
                             F.col("good").alias("context_good"))
     known = counts.withColumn("context", F.expr("substring(gram, 1, char_length(gram) - 1)")) \
@@ -88,21 +86,33 @@ def train_ratios(urls: DataFrame, longest: int = LONGEST_GRAM,
         return (F.col(kind) + 0.01) / (seen + 1)
 
     ratio = F.log(chance("bad", all_bad)) - F.log(chance("good", all_good))
-    ratios = known.select("gram", ratio.alias("ratio"))
+    ratios = known.select("gram", "common", ratio.alias("ratio"))
     shorter = ratios.select(F.col("gram").alias("tail"), F.col("ratio").alias("tail_ratio"))
     return (ratios.withColumn("tail", F.expr("substring(gram, 2)")).join(shorter, "tail", "left")
-            .select("gram", F.round((F.col("ratio") - F.coalesce("tail_ratio", F.lit(0.0)))
-                                    * _SCALE).cast("long").alias("weight")))
+            .select("gram", "common", F.round((F.col("ratio") - F.coalesce("tail_ratio", F.lit(0.0)))
+                                              * _SCALE).cast("long").alias("weight")))
+
+
+def text_id(text: Column) -> Column:
+    """A short key for a text, so that long URLs aren't shuffled once per gram."""
+    return F.unhex(F.md5(text))
 
 
-def score_urls(urls: DataFrame, ratios: DataFrame, longest: int = LONGEST_GRAM) -> DataFrame:
-    """``score`` for each distinct ``text``: above zero it looks like a blocked URL."""
-    return (urls.select("text").distinct()
-            .select("text", _grams("text", longest).alias("gram"))
-            .join(F.broadcast(ratios), "gram")
-            .groupBy("text").agg(F.sum("weight").alias("weight"))
-            .select("text", (F.col("weight") / _SCALE / (F.char_length("text") + 1))
-                    .alias("score")))
+def score_urls(urls: DataFrame, ratios: DataFrame, longest: int = LONGEST_GRAM,
+               max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``score`` for each distinct ``text`` by its ``id``: above zero it looks like a blocked URL."""
+    grams = urls.select("text").distinct().select(
+        text_id(F.col("text")).alias("id"), F.char_length("text").alias("size"),
+        _grams("text", longest).alias("gram"))
+    if ratios.limit(max_broadcast + 1).count() <= max_broadcast:
+        weighed = grams.join(F.broadcast(ratios), "gram").select("id", "size", "weight")
+    else:
+        common = F.broadcast(ratios.where("common"))
+        others = grams.join(common, "gram", "left_anti").join(ratios.where("not common"), "gram")
+        weighed = (grams.join(common, "gram").select("id", "size", "weight")
+                   .union(others.select("id", "size", "weight")))
+    return (weighed.groupBy("id", "size").agg(F.sum("weight").alias("weight"))
+            .select("id", (F.col("weight") / _SCALE / (F.col("size") + 1)).alias("score")))
 
 
 def with_verdicts(df: DataFrame, rules: dict[str, str], url_col: str = "url",
@@ -137,8 +147,9 @@ def with_verdicts(df: DataFrame, rules: dict[str, str], url_col: str = "url",
 
     scores = score_urls(texts.where("blocked is null"), ratios)
     blocked = F.coalesce(F.col("__score") > max(0.0, cutoff or 0.0), F.lit(False))
-    judged = (rows.join(scores.select(F.col("text").alias("__text"),
-                                      F.col("score").alias("__score")), "__text", "left")
+    judged = (rows.withColumn("__id", text_id(F.col("__text")))
+              .join(scores.select(F.col("id").alias("__id"), F.col("score").alias("__score")),
+                    "__id", "left")
               .withColumn("__verdict", F.coalesce(
                   "__ruled", F.when(blocked, "block").otherwise("allow"))))
     kept = [F.col(f"`{c}`") for c in df.columns if c not in names]
