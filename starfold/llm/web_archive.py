@@ -10,7 +10,9 @@ Of records with equal payloads, the one with the largest page id is the
 response and the others are revisits that refer to it; payloads under
 ``smallest_shared`` bytes are always responses. Payloads are merged within each
 task before they are shuffled, so a payload that a third of all pages share
-moves once per task.
+moves once per task. Its headers are dealt into parts of about ``PART_RECORDS``,
+and rebuilding the records takes one copy of the payload for each part, so no task
+has to rebuild all of them.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PART_RECORDS = 200
 _LINE = "\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -44,14 +47,15 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     rows = pages.select(F.col(f"`{id_col}`").alias("page_id"), F.col(f"`{url_col}`").alias("url"),
                         payload.alias("payload"))
     address = F.sha2("payload", 256).alias("address")
-    (rows.groupBy(address).agg(F.first("payload").alias("payload"))
+    parts = F.ceil(F.count(F.lit(1)) / PART_RECORDS).cast("long").alias("parts")
+    (rows.groupBy(address).agg(F.first("payload").alias("payload"), parts)
      .write.parquet(f"{folder}/payloads", compression="zstd"))
 
     slim = rows.select("page_id", "url", address, F.sha1("payload").alias("sha1"),
                        F.octet_length("payload").cast("long").alias("size"))
-    keepers = (slim.where(F.col("size") >= smallest_shared).groupBy("address")
-               .agg(F.max("page_id").alias("keeper")))
-    records = slim.join(keepers, "address", "left")
+    sharable = F.when(F.col("size") >= smallest_shared, F.col("page_id"))
+    groups = slim.groupBy("address").agg(F.max(sharable).alias("keeper"), parts)
+    records = slim.join(groups, "address")
     revisit = F.col("page_id") < F.col("keeper")
     header = F.concat(
         F.lit("WARC/1.1" + _LINE),
@@ -62,42 +66,54 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
         _header("WARC-Profile", F.when(revisit, _PROFILE)),
         _header("WARC-Refers-To", F.when(revisit, _record_id(F.col("keeper")))),
         _header("Content-Length", F.col("size")), F.lit(_LINE))
-    (records.select("page_id", "address", header.alias("header"))
+    part = F.pmod(F.xxhash64("page_id"), F.col("parts")).alias("part")
+    (records.select("page_id", "address", part, header.alias("header"))
      .write.parquet(f"{folder}/headers", compression="zstd"))
 
 
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    headers = spark.read.parquet(f"{folder}/headers")
+    payloads = spark.read.parquet(f"{folder}/payloads").select(
+        "address", "payload", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+        .alias("part"))
+    record = F.concat(F.col("header").cast("binary"), "payload", F.lit(b"\r\n\r\n"))
+    return headers.join(payloads, ["address", "part"]).select(
+        "page_id", "address", record.alias("record"))
+
+
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of an archive, byte for byte: ``page_id`` and ``record``.
 
     A revisit's record is rebuilt with the full payload that it shares.
     """
-    headers = spark.read.parquet(f"{folder}/headers")
-    payloads = spark.read.parquet(f"{folder}/payloads")
-    record = F.concat(F.col("header").cast("binary"), "payload", F.lit(b"\r\n\r\n"))
-    return headers.join(payloads, "address").select("page_id", record.alias("record"))
+    return _records(spark, folder).drop("address")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """What the archive's records say, checked against the stored payloads.
+    """What the archive's records say, each rebuilt and checked against its own payload.
 
-    Each stored payload is read and digested once; only its address, size and
-    digest are joined with the headers. ``verified`` is false where the bytes
-    don't have the address, size or digest that the record states. Columns:
-    page_id, payload_bytes, payload_digest, record_type, refers_to, verified.
+    ``verified`` is false where the payload's bytes don't have the address, or the
+    size or digest that the record states. Columns: page_id, payload_bytes,
+    payload_digest, record_type, refers_to, verified.
     """
     def field(name: str, value: str = r"[^\r]*") -> Column:
         found = F.regexp_extract("header", rf"(?dm)^{name}: ({value})\r$", 1)
         return F.when(found != "", found)
 
-    stored = spark.read.parquet(f"{folder}/payloads").select(
-        "address", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("payload_digest"),
-        (F.sha2("payload", 256) == F.col("address")).alias("intact"))
-    headers = spark.read.parquet(f"{folder}/headers")
+    # The header block ends at the first empty line, the payload before the last one.
+    header = F.concat(F.substring_index(F.col("record").cast("string"), _LINE * 2, 1),
+                      F.lit(_LINE))
+    start = F.octet_length("header") + len(_LINE)
+    payload = F.substring("record", start + 1, F.octet_length("record") - start - 2 * len(_LINE))
+    records = _records(spark, folder)
+    read = (records.withColumn("header", header).withColumn("payload", payload)
+            .select("page_id", "header", F.octet_length("payload").cast("long")
+                    .alias("payload_bytes"), F.sha1("payload").alias("payload_digest"),
+                    (F.sha2("payload", 256) == F.col("address")).alias("intact")))
     target = F.regexp_extract(field("WARC-Refers-To"), r"^<urn:page:(.*)>$", 1)
-    return headers.join(stored, "address").select(
+    return read.select(
         "page_id", "payload_bytes", "payload_digest", field("WARC-Type").alias("record_type"),
-        target.cast(headers.schema["page_id"].dataType).alias("refers_to"),
+        target.cast(records.schema["page_id"].dataType).alias("refers_to"),
         (F.col("intact") & (field("Content-Length").cast("long") == F.col("payload_bytes"))
          & (field("WARC-Payload-Digest") == F.concat(F.lit("sha1:"), "payload_digest")))
         .alias("verified"))
