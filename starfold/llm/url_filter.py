@@ -41,6 +41,12 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_text(url: Column) -> Column:
+    """What the models read: the host, and all that follows it, query and fragment too."""
+    return F.concat(url_host(url), F.coalesce(
+        F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)", 1), F.lit("")))
+
+
 def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest rule (``host/path``) that fits, else null."""
     found = []
@@ -131,7 +137,7 @@ def with_verdicts(df: DataFrame, rules: dict[str, str], url_col: str = "url",
     rows = rows.withColumn("__rule", fitting_rule(F.col("__host"), F.col("__path"), rules))
     action = F.coalesce(*[F.when(F.col("__rule") == r, a) for r, a in rules.items()],
                         F.lit(None).cast("string"))
-    rows = rows.withColumns({"__ruled": action, "__text": F.concat("__host", "__path")})
+    rows = rows.withColumns({"__ruled": action, "__text": url_text(url)})
 
     texts = rows.select(F.col("__text").alias("text"),
                         (F.col("__ruled") == "block").alias("blocked")).distinct()
