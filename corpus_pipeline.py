@@ -39,9 +39,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document, that with the smallest id, of each group of near duplicates."""
-    groups = shingle_join.near_duplicate_groups(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(sized_broadcast(copies), "doc_id", "left_anti").select(*docs.columns)
+    unclear = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if unclear.isEmpty():
+        groups = shingle_join.near_duplicate_groups(docs)
+        copies = groups.where("doc_id <> component_id").select("doc_id")
+        return docs.join(sized_broadcast(copies), "doc_id", "left_anti").select(*docs.columns)
+    # Ids that are missing or repeated don't tell rows apart: number the rows, once.
+    folder = scratch_path(spark, "numbered")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = shingle_join.near_duplicate_groups(rows, id_col="__row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
+    kept = (rows.select("__row", "doc_id").join(groups, "__row")
+            .groupBy("component_id").agg(first.alias("__row")).select("__row"))
+    return rows.join(sized_broadcast(kept), "__row", "left_semi").select(*docs.columns)
 
 
 def replace_private_values(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
