@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.llm import (language_id, merge_transducer, packing, pseudonyms, quality_rules,
-                          shingle_join, token_counts, topk_search, url_filter, web_archive)
+from starfold.llm import (importance_sampling, language_id, lexical_search, licence_scan,
+                          merge_transducer, packing, pseudonyms, quality_rules, shingle_join,
+                          token_counts, topk_search, url_filter, web_archive)
 from starfold.llm.vocabulary import vocabulary_path
 from starfold.session import scratch_path
 from starfold.sources.files import table_path
@@ -100,3 +101,23 @@ def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return shingle_join.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    found = licence_scan.with_licences(
+        _table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "licences.*").withColumns(
+        {c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def documents_like_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for each benchmark item, to find leaked items."""
+    return lexical_search.search(_table(spark, tables_dir, "documents"),
+                                 _table(spark, tables_dir, "benchmark"))
+
+
+def target_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draws a tenth of the documents so that they resemble the benchmark's texts."""
+    return importance_sampling.resample(_table(spark, tables_dir, "documents"),
+                                        _table(spark, tables_dir, "benchmark"))
