@@ -10,9 +10,10 @@ Buckets come from an Aho-Corasick automaton. Its dictionary holds distinct words
 with a delimiter on both sides; each carries the CRC-32 and the length of its
 bytes. One scan of a text gives out these payloads word by word. The CRC of a run
 of words follows from those of its neighbours, without reading the text again.
-Words that the automaton doesn't know yet are found as gaps between its matches,
-hashed at once, and added to the dictionary in larger and larger steps. So each
-task learns the words of its own texts, in bounded memory.
+Words that the automaton doesn't know are found as gaps between its matches and
+hashed at once; the usual ones among them are added to the dictionary now and then.
+So each task learns the words of its own texts, in bounded memory, and what it
+knows changes only its speed.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from __future__ import annotations
 import math
 import string
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import ahocorasick
@@ -34,8 +36,9 @@ from starfold.session import scratch_path
 _WORD_BYTES = {*b"0123456789", *string.ascii_lowercase.encode(), *range(128, 256)}
 # Maps A-Z to a-z, and every byte that is in no word to a blank.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b in _WORD_BYTES else 32 for b in range(256))
-_BLOCK_BYTES = 1 << 22
-_FIRST_REBUILD, _MOST_WORDS = 2_000, 200_000
+_BLOCK_BYTES = 1 << 19
+# Words in the automaton, misses of a word before it gets there, and words whose hash is kept.
+_MOST_WORDS, _USUAL, _MOST_REMEMBERED = 20_000, 4, 300_000
 
 
 def _zero_byte_tables() -> np.ndarray:
@@ -73,22 +76,34 @@ class WordScanner:
     """Gives out the CRC-32 and length of each word of a text."""
 
     def __init__(self):
-        self.known: dict[str, int] = {}
-        self._build()
-
-    def _build(self) -> None:
+        self.payloads: dict[str, int] = {}
+        self.missed: Counter[str] = Counter()
         self.automaton = ahocorasick.Automaton()
-        self.automaton.add_word(" a ", self._payload("a"))
-        for word, payload in self.known.items():
-            self.automaton.add_word(f" {word} ", payload)
+        self.scans, self.next_lesson = 0, 1
+        self._learn(["a"])
+
+    def _learn(self, words: list[str]) -> None:
+        for word in words:
+            self.automaton.add_word(f" {word} ", self._payload(word))
         self.automaton.make_automaton()
-        self.built = len(self.known)
 
     def _payload(self, word: str) -> int:
-        if word not in self.known:
-            data = word.encode("latin-1")
-            self.known[word] = len(data) << 32 | zlib.crc32(data)
-        return self.known[word]
+        data = word.encode("latin-1")
+        self.payloads[word] = payload = len(data) << 32 | zlib.crc32(data)
+        return payload
+
+    def _remember(self, words: list[str]) -> None:
+        """Counts missed words; after 1, 2, 4, ... scans the usual ones are learnt."""
+        self.missed.update(words)
+        self.scans += 1
+        if self.scans == self.next_lesson:
+            self.next_lesson *= 2
+            room = _MOST_WORDS - len(self.automaton)
+            self._learn([w for w, n in self.missed.most_common(room) if n >= _USUAL])
+            self.missed.clear()
+        if len(self.payloads) > _MOST_REMEMBERED:
+            self.payloads.clear()
+            self.missed.clear()
 
     def scan(self, data: bytes) -> np.ndarray:
         """(``at``, ``crc``, ``bytes``) of each word, in order.
@@ -102,25 +117,22 @@ class WordScanner:
         opens = np.append(found["end"] - size - 1, len(data) - 1)
         closes = np.insert(found["end"], 0, 0)
         letters = np.concatenate([[0], np.cumsum(np.frombuffer(data, dtype=np.uint8) != 32)])
-        places, payloads = [found["end"] - size], [found["payload"]]
-        for gap in np.flatnonzero(letters[opens] > letters[closes]):
-            at = int(closes[gap])
-            missed = []
-            for word in text[at:int(opens[gap])].split(" "):
+        gaps = np.flatnonzero(letters[opens] > letters[closes])
+        places, words, payloads = [], [], self.payloads
+        for at, end in zip(closes[gaps].tolist(), opens[gaps].tolist()):
+            for word in text[at + 1:end].split(" "):
+                at += 1
                 if word:
-                    missed.append((at, self._payload(word)))
-                at += len(word) + 1
-            columns = np.array(missed, dtype=np.int64)
-            places.append(columns[:, 0])
-            payloads.append(columns[:, 1])
-        at, payload = np.concatenate(places), np.concatenate(payloads)
-        if len(places) > 1:
-            order = np.argsort(at)
+                    places.append(at)
+                    words.append(word)
+                    at += len(word)
+        missed = [payloads.get(word) or self._payload(word) for word in words]
+        at = np.concatenate([found["end"] - size, np.array(places, dtype=np.int64)])
+        payload = np.concatenate([found["payload"], np.array(missed, dtype=np.int64)])
+        if places:
+            order = np.argsort(at, kind="stable")
             at, payload = at[order], payload[order]
-        if len(self.known) >= max(_FIRST_REBUILD, 2 * self.built):
-            if len(self.known) > _MOST_WORDS:
-                self.known.clear()
-            self._build()
+        self._remember(words)
         return np.rec.fromarrays([at, (payload & 0xFFFFFFFF).astype(np.uint32), payload >> 32],
                                  names="at,crc,bytes")
 
@@ -137,8 +149,9 @@ def buckets(texts: list[str | None], scanner: WordScanner, longest_run: int,
             words = scanner.scan(b" " + b" ".join([*block, b""]))
             owner = np.searchsorted(starts, words["at"] - 1, side="right") - 1
             crc, owners, hashes = words["crc"], [owner], [words["crc"]]
-            after = joined_crc(np.full(len(words), zlib.crc32(b" "), dtype=np.uint32),
-                               words["crc"], words["bytes"])
+            if longest_run > 1:
+                after = joined_crc(np.full(len(words), zlib.crc32(b" "), dtype=np.uint32),
+                                   words["crc"], words["bytes"])
             for run in range(1, longest_run):
                 crc = joined_crc(crc[:-1], after[run:], words["bytes"][run:] + 1)
                 inside = owner[:len(crc)] == owner[run:]

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 # Runs of figures, letters and what lies beyond ASCII.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-_LOWER = {c: c + 32 for c in range(65, 91)}
+_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 # A word is entered once for each of these counts that it reaches in a document.
 LEVELS = (1, 2, 4)
@@ -47,7 +47,7 @@ def words_of(text: str | None) -> list[str]:
     """The words of a text, with only A-Z lower-cased."""
     if not text:
         return []
-    return _WORD.findall(text.lower() if text.isascii() else text.translate(_LOWER))
+    return _WORD.findall(text.encode().translate(_LOWER).decode())
 
 
 def word_weight(documents: int, having: int) -> int:
