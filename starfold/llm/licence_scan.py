@@ -53,6 +53,8 @@ LEAST_SHARE = 0.9
 # Everything but figures, letters and what lies beyond ASCII, once A-Z are lower-cased.
 _GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+_PLACES = "array<struct<label:string,place:struct<n:long,first:long,last:long>>>"
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once."""
@@ -92,7 +94,7 @@ def template_words(text: str) -> list[str]:
 
 def by_rarity(df: DataFrame, words: set[str], text_col: str = "text") -> list[str]:
     """``words`` ordered by the number of texts in ``df`` that have them, rarest first."""
-    wanted = F.array(*map(F.lit, sorted(words)))
+    wanted = F.array(*map(F.lit, sorted(words))).cast("array<string>")
     found = df.select(F.explode(F.array_intersect(
         wanted, _words(_spaced(F.col(f"`{text_col}`"))))).alias("word"))
     texts = {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
@@ -152,10 +154,10 @@ def with_licences(df: DataFrame, text_col: str = "text", phrases: dict[str, str]
         shares = _let(_words(spaced), lambda words: _let(blocks(words), lambda found: F.array(*[
             F.struct(F.lit(label).alias("label"), contained_share(
                 found, [w for w in order if w in words_of], least_share).alias("share"))
-            for label, words_of in parsed])))
+            for label, words_of in parsed]).cast("array<struct<label:string,share:double>>")))
         return F.struct((_blanks(spaced) - 1).alias("n_words"),
                         F.array(*[F.struct(F.lit(label).alias("label"), place.alias("place"))
-                                  for label, place in places]).alias("places"),
+                                  for label, place in places]).cast(_PLACES).alias("places"),
                         shares.alias("shares"))
 
     def result(found: Column) -> Column:
@@ -166,7 +168,7 @@ def with_licences(df: DataFrame, text_col: str = "text", phrases: dict[str, str]
             return F.array_sort(F.array_distinct(F.transform(entries, lambda e: e["label"])))
 
         def place(name: str) -> Column:
-            return F.transform(base, lambda p: p["place"][name].cast("long"))
+            return F.transform(base, lambda p: p["place"][name])
 
         return F.struct(
             found["n_words"].cast("long").alias("n_words"),
