@@ -35,7 +35,10 @@ def feed_dimensions(spark: SparkSession, spec: FeedSpec, zones: DataFrame,
     and feeds; release them with ``unpersist()``.
     """
     zones_n = normalize_columns(zones).select(ZONES.id_column, ZONES.key_column)
-    calendar_n = normalize_columns(calendar).select(CALENDAR.id_column, CALENDAR.key_column)
+    calendar_n = normalize_columns(calendar)
+    if "DATE" in calendar_n.columns:  # the day's name in delivered calendar files
+        calendar_n = calendar_n.withColumnRenamed("DATE", CALENDAR.id_column)
+    calendar_n = calendar_n.select(CALENDAR.id_column, CALENDAR.key_column)
     if cache:
         zones_n, calendar_n = zones_n.cache(), calendar_n.cache()
     dims = {

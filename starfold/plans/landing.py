@@ -9,9 +9,9 @@ and refresh both feeds end to end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starfold.operators.broadcast import small_local_copy
 from starfold.operators.sinks import land_raw_batch, quote_table, read_landing
@@ -20,8 +20,8 @@ from starfold.plans.facts import (FHVHV_FACT_SQL, GREEN_FACT_SQL, build_fact,
 from starfold.plans.feeds import FEED_TABLES, FEEDS
 from starfold.plans.loads import STAGING_DATABASE, load_feed, staging_table
 from starfold.session import scratch_path
-from starfold.sources.files import read_table
-from starfold.sources.landing import BATCH, RUN, split_by_run
+from starfold.sources.files import read_if_written, read_table
+from starfold.sources.landing import BATCH, RUN, latest_runs
 from starfold.spec import FeedSpec
 
 
@@ -55,69 +55,71 @@ def read_landed_batch_job(spark: SparkSession, tables_dir: str,
 
 # ---- incremental facts ---------------------------------------------------------
 
-_LOG_SCHEMA = StructType([StructField("landed_at", TimestampNTZType(), False)])
+# One row per completed run and load date that it carried.
+_LOG_SCHEMA = "landed_at timestamp_ntz, load_date date"
 
 
-def last_applied_run(spark: SparkSession, log_path: str):
-    """The newest run recorded in a run log, or None for a fresh log."""
-    try:
-        row = spark.read.schema(_LOG_SCHEMA).parquet(log_path).agg(F.max(RUN)).first()
-    except Exception as exc:  # a log that was never written has no files yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return row[0] if row else None
-
-
-def record_run(spark: SparkSession, log_path: str, run) -> None:
-    """Durably append one completed run to the run log (one small file per commit)."""
-    spark.createDataFrame([(run,)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+def _run_name(run: Column) -> Column:
+    return F.date_format(run, "yyyyMMdd-HHmmss-SSSSSS")
 
 
 def apply_landing_runs(spark: SparkSession, raw: DataFrame, spec: FeedSpec, dims,
                        fact_path: str, log_path: str, max_runs: int | None = None) -> int:
     """Bring the fact at ``fact_path`` up to date with the runs in ``raw``.
 
-    Runs newer than the last logged one are applied oldest first. Each replaces
-    the fact partitions of the load dates that it carries, also those that end
-    up without fact rows, and is then logged. A stop between the two steps only
-    repeats the replacement. ``max_runs`` stops early, as an interruption
-    would. Returns the number of runs applied.
+    Each run newer than the last logged one gets fact partitions of its own, one per
+    load date, so all of them are built in one job. The log then names the runs and
+    the load dates they carried, also those without fact rows; it decides which
+    partition of a date counts. A stop before the log is written changes nothing
+    that readers see, and the next call builds the same partitions again.
+    ``max_runs`` stops early, as an interruption would. Returns the number of runs
+    applied.
     """
-    done = last_applied_run(spark, log_path)
+    done = read_if_written(spark, log_path, _LOG_SCHEMA).agg(F.max(RUN)).first()[0]
     pending = raw if done is None else raw.where(F.col(RUN) > F.lit(done))
-    dates: dict = {}
-    for run, date in pending.select(RUN, BATCH).distinct().orderBy(RUN, BATCH).collect():
-        dates.setdefault(run, []).append(date)
-    runs = list(dates)[:max_runs]
-    for run in runs:
-        for date in dates[run]:
-            batch = pending.where((F.col(RUN) == F.lit(run)) & (F.col(BATCH) == F.lit(date)))
-            build_fact(batch, spec, dims).write.mode("overwrite").parquet(
-                f"{fact_path}/LOAD_DATE={date}")
-        record_run(spark, log_path, run)
+    carried = pending.select(RUN, BATCH).distinct().orderBy(RUN, BATCH).collect()
+    runs = sorted({r[RUN] for r in carried})[:max_runs]
+    if not runs:
+        return 0
+    batch = pending.where(F.col(RUN) <= F.lit(runs[-1]))
+    fact = build_fact(batch, spec, dims, keep=(BATCH.upper(), RUN.upper()))
+    fact = fact.withColumn("RUN", _run_name(F.col(RUN.upper()))).drop(RUN.upper())
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in spec.fact_order])
+    (fact.repartitionByRange("LOAD_DATE", "RUN", row_hash).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("LOAD_DATE", "RUN")
+     .parquet(fact_path))
+    logged = [(r[RUN], r[BATCH]) for r in carried if r[RUN] <= runs[-1]]
+    (spark.createDataFrame(logged, _LOG_SCHEMA).coalesce(1).write.mode("append")
+     .parquet(log_path))
     return len(runs)
 
 
-def read_partitioned_fact(spark: SparkSession, fact_path: str, spec: FeedSpec) -> DataFrame:
-    df = spark.read.parquet(fact_path)
-    return df.select(*spec.fact_order, F.col("LOAD_DATE").cast("date").alias("LOAD_DATE"))
+def read_partitioned_fact(spark: SparkSession, fact_path: str, log_path: str,
+                          schema: StructType) -> DataFrame:
+    """The fact as it stands: each load date's partition of the latest logged run.
+
+    ``schema`` is that of the fact with its ``LOAD_DATE``.
+    """
+    log = read_if_written(spark, log_path, _LOG_SCHEMA)
+    latest = latest_runs(log).select(F.col(BATCH).alias("LOAD_DATE"),
+                                     _run_name(F.col(RUN)).alias("RUN"))
+    local = small_local_copy(latest)
+    stored = read_if_written(spark, fact_path, StructType([*schema, StructField(
+        "RUN", StringType())]))
+    return (stored.join(latest if local is None else local, ["LOAD_DATE", "RUN"], "left_semi")
+            .select(*schema.fieldNames()))
 
 
 def _incremental_job(spark: SparkSession, tables_dir: str, feed: str, folder: str | None,
                      max_runs: int | None) -> DataFrame:
     spec = FEEDS[feed]
-    zones = small_local_copy(read_table(spark, tables_dir, "taxi_zones"))
-    calendar = small_local_copy(read_table(spark, tables_dir, "calendar_days"))
-    dims = feed_dimensions(spark, spec,
-                           zones if zones is not None else read_table(spark, tables_dir, "taxi_zones"),
-                           calendar if calendar is not None
-                           else read_table(spark, tables_dir, "calendar_days"))
-    raw = split_by_run(read_table(spark, tables_dir, FEED_TABLES[feed]),
-                       scratch_path(spark, f"{feed}_runs"))
+    dims = feed_dimensions(spark, spec, read_table(spark, tables_dir, "taxi_zones"),
+                           read_table(spark, tables_dir, "calendar_days"))
+    raw = read_table(spark, tables_dir, FEED_TABLES[feed])
     folder = folder or scratch_path(spark, f"{feed}_incremental")
     apply_landing_runs(spark, raw, spec, dims, f"{folder}/fact", f"{folder}/_runs", max_runs)
-    return read_partitioned_fact(spark, f"{folder}/fact", spec)
+    schema = build_fact(raw, spec, dims, keep=(BATCH.upper(),)).schema
+    return read_partitioned_fact(spark, f"{folder}/fact", f"{folder}/_runs", schema)
 
 
 def incremental_green_fact(spark: SparkSession, tables_dir: str, folder: str | None = None,
@@ -143,12 +145,14 @@ def refresh_feeds_at(spark: SparkSession, tables_dir: str, base: str,
     """Land, build and load both feeds below ``base``; one row per feed with its table's rows.
 
     Each feed's stage points at that feed's own fact folder, so each staging
-    table holds only its own feed. The landed batches are kept.
+    table holds only its own feed. The landed batches are kept. A feed that fails
+    doesn't keep the other from being refreshed; all failures are raised at the end.
     """
     zones = read_table(spark, tables_dir, "taxi_zones").cache()
     calendar = read_table(spark, tables_dir, "calendar_days").cache()
-    counts = []
-    for feed in ("green", "fhvhv"):
+    counts, failures = [], []
+
+    def refresh(feed: str) -> DataFrame:
         spec = FEEDS[feed]
         landing = land_table(spark, tables_dir, FEED_TABLES[feed], f"{base}/landing/{feed}")
         raw = spark.read.parquet(landing)
@@ -157,16 +161,24 @@ def refresh_feeds_at(spark: SparkSession, tables_dir: str, base: str,
                    fact_path)
         table = staging_table(spark, feed, database or STAGING_DATABASE)
         load_feed(spark, spec, fact_path, table)
-        counts.append(spark.table(quote_table(table)).agg(F.count(F.lit(1)).alias("loaded_rows"))
-                      .select(F.lit(feed).alias("feed"), "loaded_rows"))
+        return (spark.table(quote_table(table)).agg(F.count(F.lit(1)).alias("loaded_rows"))
+                .select(F.lit(feed).alias("feed"), "loaded_rows"))
+
+    for feed in ("green", "fhvhv"):
+        try:
+            counts.append(refresh(feed))
+        except Exception as failure:
+            failures.append(failure)
     zones.unpersist()
     calendar.unpersist()
+    if failures:
+        raise ExceptionGroup("feeds that could not be refreshed", failures)
     return counts[0].unionByName(counts[1])
 
 
 def refresh_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both feeds end to end in one session; the staging tables' row counts."""
-    return refresh_feeds_at(spark, tables_dir, scratch_path(spark, "refresh"))
+    return refresh_feeds_at(spark, tables_dir, scratch_path(spark, "refresh"), "starfold_refresh")
 
 
 # ---- reference SQL ---------------------------------------------------------------

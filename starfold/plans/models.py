@@ -5,8 +5,8 @@ least-squares fits over one-hot encoded zones, hours and licences, solved
 from one aggregated pass of sufficient statistics, and k-means trains from
 per-partition sums; no trip rows are gathered on the driver. The regression
 jobs hold out the later load dates as a test set and report the test error
-next to a trivial baseline; every job saves its fitted model below the
-shared folder so it can be reloaded for scoring.
+next to a trivial baseline; every job saves its fitted model in a store named
+after the job, where later jobs find the latest one.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starfold.functions.trips import col, hour_start
+from starfold.operators.versions import (current_version, new_version, publish_version,
+                                         store_path, write_version)
 from starfold.session import scratch_path
 from starfold.sources.landing import read_current
 
@@ -52,15 +54,37 @@ def _split(df: DataFrame):
     return df.where(col("load_date") < cut), df.where(col("load_date") >= cut)
 
 
+def save_model(spark: SparkSession, tables_dir: str, name: str, model: PipelineModel) -> None:
+    """Saves a fitted model as the latest one of its name."""
+    store = store_path(spark, tables_dir, name)
+    path = new_version(store)
+    model.save(path)
+    publish_version(spark, store, path)
+
+
+def load_model(spark: SparkSession, tables_dir: str, name: str) -> PipelineModel:
+    """The latest saved model of a job; an error if it never saved one."""
+    path = current_version(spark, store_path(spark, tables_dir, name))
+    if path is None:
+        raise FileNotFoundError(f"no saved model '{name}': run the job of that name first")
+    return PipelineModel.load(path)
+
+
+def _fare_features() -> list:
+    return [col("trip_miles"), col("trip_time"), *_zone_labels(),
+            F.coalesce(col("hvfhs_license_num"), F.lit("NULL")).alias("licence"),
+            F.hour("pickup_datetime").alias("hour")]
+
+
+def _has_fare_inputs():
+    return (col("base_passenger_fare").between(0, 500) & col("trip_miles").isNotNull()
+            & col("trip_time").isNotNull())
+
+
 def fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict the base passenger fare from distance, duration, zones, licence and hour."""
-    hv = read_current(spark, tables_dir, "hv_trips").where(
-        col("base_passenger_fare").between(0, 500) & col("trip_miles").isNotNull()
-        & col("trip_time").isNotNull())
-    data = hv.select("load_date", "trip_miles", "trip_time", *_zone_labels(),
-                     F.coalesce(col("hvfhs_license_num"), F.lit("NULL")).alias("licence"),
-                     F.hour("pickup_datetime").alias("hour"),
-                     F.col("base_passenger_fare").alias("label"))
+    data = read_current(spark, tables_dir, "hv_trips").where(_has_fare_inputs()).select(
+        "load_date", *_fare_features(), F.col("base_passenger_fare").alias("label"))
     train, test = _split(data)
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=["licence", "pu", "do"], outputCols=["licence_idx", "pu_idx", "do_idx"],
@@ -74,10 +98,38 @@ def fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                          regParam=1e-4),
     ])
     model = pipeline.fit(train)
-    model.write().overwrite().save(scratch_path(spark, "fare_model"))
+    save_model(spark, tables_dir, "fare_model", model)
     return evaluate_regression(model, train, test, "label")
 
 
+def fare_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the saved fare model on new trips, per pickup zone and licence.
+
+    Nothing is trained here. The scored trips are saved with ``prediction`` and
+    ``residual`` (fare minus prediction). Trips without the model's inputs count
+    only in ``trips``; unknown zones and licences are scored as such.
+    """
+    new = _split(read_current(spark, tables_dir, "hv_trips"))[1]
+    scored = load_model(spark, tables_dir, "fare_model").transform(
+        new.where(_has_fare_inputs()).select(
+            "load_date", "pickup_datetime", "PULocationID", "DOLocationID", "hvfhs_license_num",
+            F.col("base_passenger_fare").alias("fare"), *_fare_features()))
+    scored = write_version(scored.select(
+        "load_date", "pickup_datetime", "PULocationID", "DOLocationID", "hvfhs_license_num",
+        "trip_miles", "trip_time", "fare", "prediction",
+        (F.col("fare") - F.col("prediction")).alias("residual")),
+        store_path(spark, tables_dir, "scored_fares"))
+    group = [col("PULocationID").alias("pu_location_id"), col("hvfhs_license_num").alias("licence")]
+    unscored = new.where(~F.coalesce(_has_fare_inputs(), F.lit(False))).select(
+        *group, F.lit(None).cast("double").alias("fare"),
+        F.lit(None).cast("double").alias("residual"))
+    return (scored.select(*group, "fare", "residual").unionByName(unscored)
+            .groupBy("pu_location_id", "licence")
+            .agg(F.count("*").alias("trips"), F.count("residual").alias("scored_trips"),
+                 F.avg("fare").alias("mean_fare"), F.avg("residual").alias("mean_residual"),
+                 F.sqrt(F.avg(F.pow("residual", F.lit(2)))).alias("rmse")))
+
+
 def trip_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict trip duration from distance, zones, pickup hour and weekday."""
     hv = read_current(spark, tables_dir, "hv_trips").where(
@@ -98,7 +150,7 @@ def trip_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                          regParam=1e-4),
     ])
     model = pipeline.fit(train)
-    model.write().overwrite().save(scratch_path(spark, "trip_time_model"))
+    save_model(spark, tables_dir, "trip_time_model", model)
     return evaluate_regression(model, train, test, "label")
 
 
@@ -131,11 +183,12 @@ def zone_demand_forecast(spark: SparkSession, tables_dir: str, cutoff: str = "20
     weighed = counts.select("pu_location_id", F.dayofweek("hour_start").alias("dow"),
                             F.hour("hour_start").alias("hod"), "trips",
                             F.pow(F.lit(weekly_fade), weeks_ago).alias("weight"))
-    # The largest count that hours with half of all weight reach; the weights of
-    # all weeks add up to 1 / (1 - weekly_fade). A slot has one row per week.
+    # The largest count that hours with half of all weight reach: that of every week
+    # with any trips at all. A slot has one row per week.
+    weeks = weighed.select("weight").distinct().agg(F.sum("weight")).first()[0] or 0.0
     reached = F.sum("weight").over(Window.partitionBy(*slot).orderBy(F.desc("trips")))
     model = (weighed.withColumn("reached", reached)
-             .where(F.col("reached") >= 0.5 / (1 - weekly_fade))
+             .where(F.col("reached") >= 0.5 * weeks)
              .groupBy(*slot).agg(F.max("trips").alias("median_trips")))
     model_path = scratch_path(spark, "zone_demand_model")
     model.write.mode("overwrite").parquet(model_path)
@@ -165,7 +218,7 @@ def trip_segments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=7, maxIter=30),
     ])
     model = pipeline.fit(data)
-    model.write().overwrite().save(scratch_path(spark, "trip_segments_model"))
+    save_model(spark, tables_dir, "trip_segments_model", model)
     scored = model.transform(data)
     out = scored.groupBy("segment").agg(
         F.count(F.lit(1)).alias("trips"), F.avg("trip_miles").alias("avg_miles"),

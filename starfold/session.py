@@ -47,21 +47,27 @@ def shared_folder(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``. Only a local-mode session without the
     setting gets one of its own, a fresh temporary folder.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a folder every executor can reach")
         folder = tempfile.mkdtemp(prefix="starfold-")
-        spark.conf.set("spark.checkpoint.dir", folder)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """The shared folder for what later sessions read too, such as saved models.
+
+    Spark adds a folder per session below ``spark.checkpoint.dir``; this is the
+    one above. Without the setting, it lasts as long as the session.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)).rstrip("/")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused location below the shared folder for one job's output."""
     return f"{shared_folder(spark)}/starfold/{name}-{uuid.uuid4().hex[:12]}"

@@ -4,9 +4,10 @@ Parquet reader through Catalyst."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -27,23 +28,44 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     return reader.parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet rows at ``path``; no rows if nothing was ever written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def scan_csv_dimension(spark: SparkSession, path: str, schema: StructType | str | None = None,
                        date_format: str | None = None) -> DataFrame:
-    """Read a header CSV dimension.
+    """Read a header CSV dimension. Quoted values may hold commas, quotes and line breaks.
 
     Without a schema the types are inferred, which costs one more pass over the
-    file; with a schema the header names are checked against it
-    (``enforceSchema`` off) so a reordered file fails instead of binding by
-    position.
+    file. With a schema, each of its columns is taken from the file's column of
+    that name, in whatever order and case; further columns are left out, a missing
+    one is an error, and so is a value that doesn't convert.
     """
-    reader = spark.read.option("header", "true")
-    if date_format:
-        reader = reader.option("dateFormat", date_format)
+    reader = (spark.read.option("header", "true").option("multiLine", "true")
+              .option("escape", '"'))
     if schema is None:
-        reader = reader.option("inferSchema", "true")
-    else:
-        reader = reader.schema(schema).option("enforceSchema", "false")
-    return reader.csv(path)
+        if date_format:
+            reader = reader.option("dateFormat", date_format)
+        return reader.option("inferSchema", "true").csv(path)
+    wanted = spark.createDataFrame([], schema).schema
+    texts = reader.csv(path)
+    place = {c.upper(): c for c in texts.columns}
+    if missing := [f.name for f in wanted if f.name.upper() not in place]:
+        raise ValueError(f"{path} lacks the columns {missing}")
+
+    def typed(field: StructField) -> Column:
+        value = F.col(f"`{place[field.name.upper()]}`")
+        if date_format and isinstance(field.dataType, DateType):
+            return F.to_date(value, date_format)
+        return value.cast(field.dataType)
+
+    return texts.select(*[typed(f).alias(f.name) for f in wanted])
 
 
 def stage_view(spark: SparkSession, name: str, path: str, file_format: str = "parquet",
