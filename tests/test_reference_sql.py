@@ -7,7 +7,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck_connection
-from starfold.plans import facts, landing, landing_audit, loads, quality, reports, warehouse
+from starfold.plans import (facts, landing, landing_audit, licences, loads, quality, reports, trips,
+                            warehouse)
 
 CASES = [
     (facts.green_fact, facts.GREEN_FACT_SQL),
@@ -24,6 +25,10 @@ CASES = [
     (warehouse.load_reconciliation, warehouse.LOAD_RECONCILIATION_SQL),
     (warehouse.daily_totals_as_reported, warehouse.DAILY_TOTALS_AS_REPORTED_SQL),
     (warehouse.peak_trips_underway, warehouse.PEAK_TRIPS_UNDERWAY_SQL),
+    (trips.publish_trips, trips.PUBLISH_TRIPS_SQL),
+    (licences.licence_code_repairs, licences.LICENCE_CODE_REPAIRS_SQL),
+    (licences.base_licence_history, licences.BASE_LICENCE_HISTORY_SQL),
+    (licences.as_of_licence_lookup, licences.AS_OF_LICENCE_LOOKUP_SQL),
     (landing_audit.late_arrivals, landing_audit.LATE_ARRIVALS_SQL),
     (landing_audit.rerun_changes, landing_audit.RERUN_CHANGES_SQL),
     (landing_audit.landing_batch_audit, landing_audit.LANDING_BATCH_AUDIT_SQL),
