@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from starfold.llm.vocabulary import vocabulary_path
 from starfold.session import scratch_path
 from starfold.sources.files import table_path
 
-# Set it to a secret of your own to keep pseudonyms from being undone.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "example key")
+# Set the variable to a secret of your own for pseudonyms that stay the same in later
+# sessions. Without it, each session has a new random key.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16)
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
              "com/fr/": "allow", "com/de/": "block"}
 
@@ -28,12 +30,11 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encodes and decodes every document; returns counts and digests of both."""
     ranks = vocabulary_path("byte_bpe_multi_50k.tiktoken")
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = merge_transducer.with_token_ids(documents, ranks).drop("text")
-    decoded = merge_transducer.with_decoded_text(encoded, ranks)
+    coded = merge_transducer.with_round_trip(documents, ranks).select("doc_id", "round_trip.*")
     ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                          F.sha2(ids, 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     usable = F.forall(x, lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)))
     vector = F.when(usable, F.transform(x, lambda v: F.floor(v.cast("double") * 64)))
     vectors = _table(spark, tables_dir, "embeddings").select("vec_id", vector.alias("vector"))
-    return topk_search.top_k(vectors, F.col("id") % 20 == 0)
+    return topk_search.top_k(vectors, F.col("vec_id") % 20 == 0)
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

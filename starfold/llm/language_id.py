@@ -46,21 +46,33 @@ def letter_vectors(code_points: np.ndarray) -> np.ndarray:
     return bits.astype(np.int8) * 2 - 1
 
 
-def _trigrams(text: str) -> np.ndarray:
-    """Trigrams of the lower-cased text as integers (21 bits per character)."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+def _letter_codes(text: str) -> np.ndarray:
+    """Code points of the lower-cased text, with one blank for each run of other characters."""
+    codes = np.frombuffer(text.lower().encode("utf-32-le"), dtype=np.uint32)
     letter = _letters()[codes]
     if not letter.any():
-        return np.empty(0, dtype=np.int64)
-    codes = np.where(letter, codes, _BLANK)
-    codes = codes[letter | np.r_[True, letter[:-1]]]
-    codes = np.r_[_BLANK, codes, _BLANK]
+        return codes[:0]
+    codes = np.where(letter, codes, np.uint32(_BLANK))[letter | np.r_[True, letter[:-1]]]
+    return np.pad(codes, 1, constant_values=_BLANK)
+
+
+def _trigrams(codes: np.ndarray) -> np.ndarray:
+    """Trigrams as integers (21 bits per character)."""
+    codes = codes.astype(np.int64)
     return codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:]
 
 
 def profiles(texts: list[str | None]) -> np.ndarray:
     """One profile per text; the profile of a text without letters is zero."""
-    grams = [_trigrams(t) if t else np.empty(0, dtype=np.int64) for t in texts]
+    codes = [_letter_codes(t or "") for t in texts]
+    if len(texts) > 1 or len(codes[0]) <= _BLOCK_LETTERS:
+        return _profiles([_trigrams(c) for c in codes])
+    return sum(_profiles([_trigrams(codes[0][at:at + _BLOCK_LETTERS + 2])])
+               for at in range(0, len(codes[0]) - 2, _BLOCK_LETTERS))
+
+
+def _profiles(grams: list[np.ndarray]) -> np.ndarray:
+    texts = grams
     distinct, index = np.unique(np.concatenate(grams), return_inverse=True)
     row = np.repeat(np.arange(len(texts)), [len(g) for g in grams])
     order = np.argsort(index, kind="stable") if len(distinct) > _SLICE else slice(None)
@@ -95,6 +107,8 @@ def train_prototypes(df: DataFrame, text_col: str = "text",
                      label_col: str = "lang") -> dict[str, np.ndarray]:
     """The unit prototype of each label, from every row with a text and a label.
 
+    Texts of any length count whole. Without any such row there is no prototype.
+
     The result has one vector per language; it is all that reaches the driver.
     """
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,7 +119,8 @@ def train_prototypes(df: DataFrame, text_col: str = "text",
                 vectors = profiles(list(rows["text"]))
                 for label, at in rows.groupby("label").indices.items():
                     sums[label] = sums.get(label, 0) + vectors[at].sum(axis=0, dtype=np.float64)
-        yield pd.DataFrame({"label": list(sums), "vector": list(sums.values())})
+        if sums:
+            yield pd.DataFrame({"label": list(sums), "vector": list(sums.values())})
 
     labelled = df.select(F.col(f"`{text_col}`").alias("text"),
                          F.col(f"`{label_col}`").alias("label")).dropna()

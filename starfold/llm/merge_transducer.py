@@ -16,6 +16,7 @@ that isn't complete yet as its state, so text can be given out token by token.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import lru_cache
 from itertools import chain, islice
 
@@ -29,25 +30,17 @@ from starfold.llm.vocabulary import SPLIT_PATTERN, parse_ranks, read_vocabulary
 
 _NEVER = 1 << 62
 # Bounds of what a worker remembers; beyond them it starts afresh.
-_MOST_TRANSITIONS = 250_000
-_MOST_PIECES = 80_000
-
-
-class _EncoderState(dict):
-    """Maps a byte to (next state, token that it completes)."""
-
-    __slots__ = ("encoder", "live")
-
-    def __init__(self, encoder: MergeEncoder, live: tuple[tuple[int | None, bytes], ...]):
-        self.encoder, self.live = encoder, live
-
-    def __missing__(self, byte: int) -> tuple[_EncoderState, int]:
-        self[byte] = step = self.encoder.step(self.live, byte)
-        return step
+_MOST_TRANSITIONS = 400_000
+_MOST_PIECES = 400_000
+_TOKEN_BITS = 24
 
 
 class MergeEncoder:
-    """Encodes byte strings by the ranks of a vocabulary."""
+    """Encodes byte strings by the ranks of a vocabulary.
+
+    States are numbers. One table maps (state, byte) to the next state and the token
+    that the byte completes, packed in one number.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -59,9 +52,9 @@ class MergeEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.transitions = 0
-        self.states: dict[tuple, _EncoderState] = {}
-        self.start = _EncoderState(self, ((None, b""),))
+        self.table: dict[int, int] = {}
+        self.live: list[tuple[tuple[int | None, bytes], ...]] = [((None, b""),)]
+        self.numbers = {self.live[0]: 0}
 
     def _edges(self, token: int) -> tuple[list[tuple[bytes, int, int]], ...] | None:
         """The symbols at a token's left and at its right edge while it is merged.
@@ -103,27 +96,32 @@ class MergeEncoder:
                     return False
         return True
 
-    def step(self, live: tuple, byte: int) -> tuple[_EncoderState, int]:
-        grown = [(last, head + bytes((byte,))) for last, head in live]
+    def _step(self, state: int, byte: int) -> int:
+        grown = [(last, head + bytes((byte,))) for last, head in self.live[state]]
         done = next(token for last, head in grown
                     if (token := self.ranks.get(head)) is not None
                     and self._may_follow(last, token))
         after = (*((last, head) for last, head in grown if head in self.heads), (done, b""))
-        self.transitions += 1
-        return self.states.setdefault(after, _EncoderState(self, after)), done
+        number = self.numbers.setdefault(after, len(self.live))
+        if number == len(self.live):
+            self.live.append(after)
+        self.table[state << 8 | byte] = step = number << _TOKEN_BITS | done
+        return step
 
     def tokens(self, data: bytes) -> Iterator[int]:
         """The ids of one match of the split pattern, with bounded lookahead."""
-        if self.transitions > _MOST_TRANSITIONS:
+        if len(self.table) > _MOST_TRANSITIONS:
             self._clear()
         if (whole := self.ranks.get(data)) is not None:
             yield whole
             return
-        state, ends, block = self.start, [], 16 * self.longest
+        known, token = self.table.get, (1 << _TOKEN_BITS) - 1
+        state, ends, block = 0, [], 16 * self.longest
         for low in range(0, len(data), block):
             for byte in data[low:low + block]:
-                state, token = state[byte]
-                ends.append(token)
+                step = known(state << 8 | byte) or self._step(state, byte)
+                state = step >> _TOKEN_BITS
+                ends.append(step & token)
             sure = len(ends) if low + block >= len(data) else self._common(state, ends)
             at, ids = sure, []
             while at:
@@ -132,9 +130,9 @@ class MergeEncoder:
             yield from reversed(ids)
             del ends[:sure]
 
-    def _common(self, state: _EncoderState, ends: list[int]) -> int:
+    def _common(self, state: int, ends: list[int]) -> int:
         """How many bytes have tokens that all live hypotheses share."""
-        places = {len(ends) - len(head) for _, head in state.live}
+        places = {len(ends) - len(head) for _, head in self.live[state]}
         while len(places) > 1:
             at = max(places)
             places.remove(at)
@@ -142,16 +140,22 @@ class MergeEncoder:
         return places.pop()
 
 
-class _DecoderState(dict):
-    """Maps a token to (next state, text that is now complete)."""
-
-    __slots__ = ("decoder", "pending")
+class StreamDecoder:
+    """Decodes token ids to text; bytes that are no UTF-8 become U+FFFD.
 
-    def __init__(self, decoder: StreamDecoder, pending: bytes):
-        self.decoder, self.pending = decoder, pending
+    The state is what has been read of an incomplete character.
+    """
 
-    def __missing__(self, token: int) -> tuple[_DecoderState, str]:
-        data = self.pending + self.decoder.pieces[token]
+    def __init__(self, pieces: dict[int, bytes]):
+        self.pieces = pieces
+        self.steps: dict[tuple[bytes, int], tuple[bytes, str]] = {}
+        self.whole: dict[int, str] = {}  # tokens that are text by themselves
+        for token, data in pieces.items():
+            with suppress(UnicodeDecodeError):
+                self.whole[token] = data.decode()
+
+    def _step(self, pending: bytes, token: int) -> tuple[bytes, str]:
+        data = pending + self.pieces[token]
         cut = len(data)
         for back in range(1, min(3, len(data)) + 1):
             lead = data[-back]
@@ -160,29 +164,21 @@ class _DecoderState(dict):
                 cut -= back if needed > back else 0
             if lead < 0x80 or lead >= 0xC0:
                 break
-        self[token] = step = (self.decoder.state(data[cut:]),
-                              data[:cut].decode("utf-8", errors="replace"))
+        if len(self.steps) >= _MOST_PIECES:
+            self.steps.clear()
+        self.steps[pending, token] = step = data[cut:], data[:cut].decode(errors="replace")
         return step
 
-
-class StreamDecoder:
-    """Decodes token ids to text; bytes that are no UTF-8 become U+FFFD."""
-
-    def __init__(self, pieces: dict[int, bytes]):
-        self.pieces, self.states = pieces, {}
-
-    def state(self, pending: bytes) -> _DecoderState:
-        if pending not in self.states:
-            self.states[pending] = _DecoderState(self, pending)
-        return self.states[pending]
-
     def texts(self, ids: list[int]) -> Iterator[str]:
-        state = self.state(b"")
+        pending, whole, steps = b"", self.whole, self.steps
         for token in ids:
-            state, text = state[token]
-            yield text
-        if state.pending:
-            yield state.pending.decode("utf-8", errors="replace")
+            if not pending and (text := whole.get(token)) is not None:
+                yield text
+            else:
+                pending, text = steps.get((pending, token)) or self._step(pending, token)
+                yield text
+        if pending:
+            yield pending.decode(errors="replace")
 
 
 class PieceEncoder(dict):
@@ -221,6 +217,27 @@ def encode_text(text: str, pieces: PieceEncoder, pattern: regex.Pattern) -> np.n
     return np.concatenate(parts)
 
 
+def with_round_trip(df: DataFrame, ranks: str, text_col: str = "text",
+                    out_col: str = "round_trip", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``df`` with a struct of ``token_ids`` and the text ``decoded`` from them.
+
+    The same as :func:`with_token_ids` and :func:`with_decoded_text` one after the
+    other, but each task needs only one Python worker and one vocabulary.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(read_vocabulary(ranks))
+
+    @F.pandas_udf("token_ids array<int>, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pieces, matcher = _encoder(shared.value), regex.compile(pattern)
+        decoder = _decoder(shared.value)
+        for texts in batches:
+            ids = [encode_text(t or "", pieces, matcher) for t in texts]
+            yield pd.DataFrame({"token_ids": ids,
+                                "decoded": ["".join(decoder.texts(i.tolist())) for i in ids]})
+
+    return df.withColumn(out_col, both(F.col(f"`{text_col}`")))
+
+
 def with_token_ids(df: DataFrame, ranks: str, text_col: str = "text",
                    out_col: str = "token_ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``df`` with the token ids of each text by the rank file, as an array.

@@ -7,8 +7,8 @@ key, so equal values stay equal in all documents and different ones stay
 different, but nobody without the key can go back.
 
 The permutation is a Feistel network over mixed digits. A value is a list of
-digits with a radix each (10 for a figure, 26 for a letter, 256 for a part of an
-IP address). Each round shifts every second digit by a keyed hash of the others,
+digits with a radix each (10 for a figure, 26 for a Latin letter, 256 for a part of
+an IP address). Each round shifts every second digit by a keyed hash of the others,
 modulo its radix, and the next round shifts those. Each round can be undone, so
 no two values meet.
 
@@ -30,7 +30,7 @@ ROUNDS = 8
 
 # What may be private; the first pattern that fits at a place decides.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"\b(?:(?i:password|passwd|secret|token|api_?key)\s?[=:]\s?\x22?[^\s\x22]{6,}"
               r"|AKIA[0-9A-Z]{16}\b)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\d)",
@@ -46,6 +46,9 @@ PATTERNS["card"] = _ANY_CARD % _OTHERS
 _CARD_START = r"(?<!\d)(?=(\d(?:[ -]?\d){12,19}))"
 _CARD_GROUPS = (r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}",
                 r"\d{4}[ -]\d{6}[ -]\d{4,5}")
+# Runs of letters and figures, each permuted within itself: figures, Latin, Greek, Cyrillic,
+# Chinese characters, Korean syllables.
+ALPHABETS = ("09", "AZ", "az", "ÀÖ", "ØÞ", "ßö", "øÿ", "ΑΡ", "ΣΩ", "αω", "АЯ", "ая", "一鿿", "가힣")
 DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy")
 _FIRST_DAY, _YEARS, _DAYS = "1900-01-01", 200, 365
 
@@ -77,18 +80,29 @@ def _digit(base: Column, radix: Column, digit: Column) -> Column:
                     digit.cast("long").alias("digit"))
 
 
+def _character(code: Column) -> Column:
+    """The character of a code point below 65,536."""
+    return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+
+
 def permute_text(value: Column, key: str) -> Column:
-    """Another text of the same length: figures, small and capital letters stay such."""
+    """Another text of the same length, each character from the same alphabet as before.
+
+    Characters outside ``ALPHABETS``, such as punctuation, stay as they are.
+    """
     def place(char: Column) -> Column:
-        code = F.ascii(char)
-        base = (F.when(char.between("0", "9"), 48).when(char.between("A", "Z"), 65)
-                .when(char.between("a", "z"), 97))
-        radix = F.when(char.between("0", "9"), 10).otherwise(26)
-        return F.when(base.isNotNull(), _digit(base, radix, code - base)).otherwise(
-            _digit(code, F.lit(1), F.lit(0)))
+        code, digit = F.ascii(char), F.lit(None)
+        for first, last in ALPHABETS:
+            low, size = ord(first), ord(last) - ord(first) + 1
+            digit = F.when(code.between(low, ord(last)),
+                           _digit(F.lit(low), F.lit(size), code - low)).otherwise(digit)
+        return F.coalesce(digit, _digit(F.lit(0), F.lit(1), F.lit(0)))
+
+    def moved(chars: Column) -> Column:
+        return F.transform(permute(F.transform(chars, place), key), lambda d, i: F.when(
+            d["radix"] > 1, _character(d["base"] + d["digit"])).otherwise(F.get(chars, i)))
 
-    return F.array_join(F.transform(permute(F.transform(F.split(value, ""), place), key),
-                                    lambda d: F.char(d["base"] + d["digit"])), "")
+    return F.array_join(_let(F.split(value, ""), moved), "")
 
 
 def _weighted_sum(figures: Column) -> Column:
@@ -178,7 +192,8 @@ def with_pseudonyms(df: DataFrame, key: str, text_col: str = "text",
     """``df`` with private values in the text replaced, and how many were.
 
     A null text stays null with 0. Rows and other columns stay (an earlier
-    ``count_col`` is replaced). Dates outside 1900 to 2099 aren't private. The
+    ``count_col`` is replaced). Texts of any length are searched whole, and an empty
+    table stays empty. Dates outside 1900 to 2099 aren't private. The
     key is part of the query's plan: keep plans and logs as secret as the key.
     """
     text, pattern = F.col(f"`{text_col}`"), F.col("__pattern")

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 SEGMENTS = 4
 QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 8192
+_PAIRS = 1 << 16  # pairs resolved at once
 
 
 def _best(scores: np.ndarray, k: int) -> np.ndarray:
@@ -47,6 +48,16 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return result
 
 
+def _totals(left: np.ndarray, right: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The inner products of the chosen pairs only, minus infinity for the others."""
+    total = np.full(chosen.shape, -np.inf)
+    rows, columns = np.nonzero(chosen)
+    for low in range(0, len(rows), _PAIRS):
+        at = rows[low:low + _PAIRS], columns[low:low + _PAIRS]
+        total[at] = np.einsum("ij,ij->i", left[at[0]], right[at[1]])
+    return total
+
+
 def _search(pdf: pd.DataFrame, k: int, ranked: bool) -> pd.DataFrame:
     """One block of queries against one block of candidates.
 
@@ -64,17 +75,15 @@ def _search(pdf: pd.DataFrame, k: int, ranked: bool) -> pd.DataFrame:
     for low in range(0, len(queries), 256):
         left = _matrix(queries["vector"].iloc[low:low + 256], width)
         self_pair = ids[low:low + 256, None] == others
-        total = np.zeros(self_pair.shape)
         chosen = np.zeros(self_pair.shape, dtype=bool)
         cutoff = queries["cutoff"].to_numpy(dtype=float)[low:low + 256, None]
         step = math.ceil(width / SEGMENTS)
         segments = range(0, width, step)
         for at in segments:
             partial = left[:, at:at + step] @ right[:, at:at + step].T
-            total += partial
             partial[self_pair] = -np.inf
             chosen |= partial >= cutoff / len(segments) if ranked else _best(partial, k)
-        total[self_pair | ~chosen] = -np.inf
+        total = _totals(left, right, chosen & ~self_pair)
         if ranked:
             total[total < cutoff] = -np.inf
         row, column = np.nonzero(_best(total, k) & np.isfinite(total))
@@ -85,7 +94,9 @@ def _search(pdf: pd.DataFrame, k: int, ranked: bool) -> pd.DataFrame:
 
 def top_k(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
           vector_col: str = "vector") -> DataFrame:
-    """The k rows with the largest inner product with each query row.
+    """The k rows with the largest inner product with each row for which ``is_query`` holds.
+
+    ``is_query`` is a condition on ``df``'s own columns, whatever their names.
 
     Vectors are arrays of whole numbers, with totals below 2**53 so that sums are
     exact; a shorter vector counts as ending in zeros. Rows with a null id or vector take no part; of
@@ -93,8 +104,9 @@ def top_k(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
     own id. Ties go to the smaller id; a query with fewer than k candidates gets
     them all. Columns: query_id, rank (from 1), the id column, score.
     """
-    rows = (df.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{vector_col}`").alias("vector"),
-                      is_query.alias("is_query")).dropna(subset=["id", "vector"])
+    rows = (df.withColumn("__is_query", is_query)
+            .select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{vector_col}`").alias("vector"),
+                    F.col("__is_query").alias("is_query")).dropna(subset=["id", "vector"])
             .groupBy("id").agg(F.max("vector").alias("vector"), F.max("is_query").alias("query")))
     queries, total = rows.agg(F.count_if("query"), F.count("*")).first()
     query_blocks = max(1, math.ceil(queries / QUERY_BLOCK))

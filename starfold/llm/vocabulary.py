@@ -12,6 +12,7 @@ import os
 from functools import lru_cache
 
 import numpy as np
+import regex
 import tiktoken
 
 # The split pattern that byte-level vocabularies of this family are trained with.
@@ -57,8 +58,31 @@ def json_encoding(data: bytes) -> tiktoken.Encoding:
                              special_tokens=special)
 
 
+# The library's split fails on about a million white-space characters in a row.
+_LONG_BLANK = regex.compile(r"[\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+                            r"{100000,}+")
+
+
 def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    return encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+    """The ids of a text, strings of special tokens included.
+
+    Very long white space is cut out and encoded as the split pattern would have it:
+    whole at the end of a text or before a special token, else without its last
+    character, which may belong to what follows.
+    """
+    def ids(part: str) -> np.ndarray:
+        return encoding.encode_to_numpy(part, allowed_special="all", disallowed_special=())
+
+    if len(text) < 100_000 or not (blank := _LONG_BLANK.search(text)):
+        return ids(text)
+    parts, at = [], 0
+    while blank:
+        end, special = blank.end(), tuple(encoding.special_tokens_set)
+        end -= end < len(text) and not text.startswith(special or ("\0\0",), end)
+        parts += [ids(text[at:blank.start()]), np.array(encoding._core_bpe.encode_single_piece(
+            text[blank.start():end].encode()), dtype=np.uint32)]
+        at, blank = end, _LONG_BLANK.search(text, max(end, blank.end()))
+    return np.concatenate([*parts, ids(text[at:])])
 
 
 def token_widths(encoding: tiktoken.Encoding) -> np.ndarray:

@@ -17,6 +17,8 @@ has to rebuild all of them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +38,16 @@ def _header(name: str, value: Column) -> Column:
 
 
 def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
-                  payload_col: str = "html", smallest_shared: int = 1000) -> None:
+                  payload_col: str = "html", smallest_shared: int = 1000,
+                  captured_at: dt.datetime | None = None) -> None:
     """Writes one record per row of ``pages`` into a new archive ``folder``.
 
     The payload is the column's text in UTF-8 (null: empty). A null url leaves
     out the target line. Rows need distinct ids; a row without an id is written
-    but can't be referred to. Other columns are ignored.
+    but can't be referred to. Other columns are ignored. Records are
+    dated ``captured_at``, by default now.
     """
+    date = (captured_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC)
     payload = F.coalesce(F.col(f"`{payload_col}`").cast("binary"), F.lit(b""))
     rows = pages.select(F.col(f"`{id_col}`").alias("page_id"), F.col(f"`{url_col}`").alias("url"),
                         payload.alias("payload"))
@@ -61,6 +66,7 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
         F.lit("WARC/1.1" + _LINE),
         _header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         _header("WARC-Record-ID", _record_id(F.col("page_id"))),
+        _header("WARC-Date", F.lit(f"{date:%Y-%m-%dT%H:%M:%SZ}")),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
         _header("WARC-Profile", F.when(revisit, _PROFILE)),
