@@ -33,8 +33,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that a quality rule rejects."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    judged = quality_rules.with_quality_verdict(docs, labels)
-    return judged.where("kept").select(*docs.columns)
+    # Other columns are set aside, as the measures could have their names.
+    used = ["doc_id", "text", "lang"]
+    rest = [c for c in docs.columns if c not in used]
+    aside = F.struct(F.lit(True).alias("__"), *[F.col(f"`{c}`") for c in rest]).alias("__rest")
+    judged = quality_rules.with_quality_verdict(docs.select(*used, aside), labels)
+    return judged.where("kept").select(*[
+        F.col("__rest")[c].alias(c) if c in rest else F.col(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def replace_private_values(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces private values in the texts by pseudonyms."""
-    return pseudonyms.with_pseudonyms(docs, PSEUDONYM_KEY).select(*docs.columns)
+    return pseudonyms.with_pseudonyms(docs, PSEUDONYM_KEY, count_col="__count").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
