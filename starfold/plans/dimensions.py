@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starfold.operators.broadcast import sized_broadcast
 from starfold.operators.numbering import number_rows
 from starfold.operators.sinks import ensure_database, ensure_table, full_refresh, quote_table
 from starfold.operators.versions import read_version, store_path, write_version
 from starfold.session import scratch_path
 from starfold.sources.files import read_table, scan_csv_dimension
+from starfold.sources.landing import read_current
 
 DIMENSION_DATABASE = "starfold_dimensions"
 
@@ -93,7 +95,60 @@ def build_base_dimension(spark: SparkSession, tables_dir: str,
                                  store or store_path(spark, tables_dir, "base_dimension"))
 
 
-# All columns but the key, which is free to choose.
+# ---- active bases ----------------------------------------------------------------
+
+def daily_base_bitmaps(trips: DataFrame, bases: DataFrame) -> DataFrame:
+    """For each pickup day, the keys of its dispatching bases as bitmaps.
+
+    A bitmap covers one ``bucket`` of base keys. Joining bitmaps by OR counts a base
+    once, so the table answers any span of days exactly.
+    """
+    seen = trips.select(F.to_date("pickup_datetime").alias("day"),
+                        base_number(F.col("dispatching_base_num")).alias("base_num")).distinct()
+    key = F.col("base_key").cast("long")
+    return (seen.join(sized_broadcast(bases.select("base_num", "base_key")), "base_num")
+            .groupBy("day", F.bitmap_bucket_number(key).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(key)).alias("bases")))
+
+
+def count_active_bases(bitmaps: DataFrame, period_start: Column) -> DataFrame:
+    """Different bases in each period: ``period_start`` and ``active_bases``."""
+    return (bitmaps.groupBy(period_start.alias("period_start"), "bucket")
+            .agg(F.bitmap_count(F.bitmap_or_agg("bases")).alias("n"))
+            .groupBy("period_start").agg(F.sum("n").alias("active_bases")))
+
+
+def active_bases_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxi bases active in each day, week (from Monday) and month, from one saved table.
+
+    The table has a few kB per day, whatever the number of trips. Its bitmaps use the
+    lasting keys of the base dimension, which is brought up to date first.
+    """
+    bitmaps = write_version(
+        daily_base_bitmaps(read_current(spark, tables_dir, "hv_trips"),
+                           build_base_dimension(spark, tables_dir)),
+        store_path(spark, tables_dir, "active_bases"))
+    counts = None
+    for period in ("day", "week", "month"):
+        start = F.col("day") if period == "day" else F.trunc("day", period)
+        part = count_active_bases(bitmaps, start).select(F.lit(period).alias("period"), "*")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
+ACTIVE_BASES_ANY_PERIOD_SQL = """
+WITH days AS (SELECT DISTINCT CAST(pickup_datetime AS DATE) AS day,
+                     upper(trim(dispatching_base_num)) AS base
+              FROM hv_trips t
+              WHERE trim(dispatching_base_num) <> '' AND t.landed_at = (
+                SELECT max(l.landed_at) FROM hv_trips l WHERE l.load_date = t.load_date))
+SELECT 'day', day, count(DISTINCT base) FROM days GROUP BY ALL
+UNION ALL SELECT 'week', CAST(date_trunc('week', day) AS DATE), count(DISTINCT base)
+FROM days GROUP BY ALL
+UNION ALL SELECT 'month', CAST(date_trunc('month', day) AS DATE), count(DISTINCT base)
+FROM days GROUP BY ALL"""
+
+# All columns of the base dimension but the key, which is free to choose.
 BASES_SQL = """
 SELECT base_num, min(load_date) AS first_load_date, max(load_date) AS last_load_date
 FROM (SELECT upper(trim(dispatching_base_num)) AS base_num, load_date FROM hv_trips

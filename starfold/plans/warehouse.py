@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starfold.functions.trips import calendar_day, col, known_licence
+from starfold.operators.broadcast import small_local_copy
 from starfold.operators.columns import normalize_columns
 from starfold.operators.lookups import with_match_counts
 from starfold.plans.facts import FHVHV_FACT_SQL, GREEN_FACT_SQL, feed_dimensions
@@ -30,7 +31,8 @@ def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     for feed, spec in FEEDS.items():
         raw = read_table(spark, tables_dir, FEED_TABLES[feed])
         latest = latest_runs(raw).withColumnRenamed(RUN, "latest")
-        rows = with_match_counts(normalize_columns(raw.join(latest, BATCH)),
+        local = small_local_copy(latest)  # one row per load date: the trips aren't shuffled
+        rows = with_match_counts(normalize_columns(raw.join(latest if local is None else local, BATCH)),
                                  feed_dimensions(spark, spec, zones, calendar), spec.lookups)
         made = reduce(lambda a, b: a * b, [
             F.coalesce(F.col(f"{lk.output}__n"), F.lit(0 if lk.required else 1))

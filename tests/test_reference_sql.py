@@ -7,8 +7,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck_connection
-from starfold.plans import (facts, landing, landing_audit, licences, loads, quality, reports, trips,
-                            warehouse)
+from starfold.plans import (dimensions, facts, landing, landing_audit, licences, loads, quality,
+                            reports, statements, trips, warehouse)
 
 CASES = [
     (facts.green_fact, facts.GREEN_FACT_SQL),
@@ -29,6 +29,8 @@ CASES = [
     (licences.licence_code_repairs, licences.LICENCE_CODE_REPAIRS_SQL),
     (licences.base_licence_history, licences.BASE_LICENCE_HISTORY_SQL),
     (licences.as_of_licence_lookup, licences.AS_OF_LICENCE_LOOKUP_SQL),
+    (dimensions.active_bases_any_period, dimensions.ACTIVE_BASES_ANY_PERIOD_SQL),
+    (statements.surcharge_statements, statements.SURCHARGE_STATEMENTS_SQL),
     (landing_audit.late_arrivals, landing_audit.LATE_ARRIVALS_SQL),
     (landing_audit.rerun_changes, landing_audit.RERUN_CHANGES_SQL),
     (landing_audit.landing_batch_audit, landing_audit.LANDING_BATCH_AUDIT_SQL),
