@@ -141,6 +141,8 @@ def with_verdicts(df: DataFrame, rules: dict[str, str], url_col: str = "url",
 
     texts = rows.select(F.col("__text").alias("text"),
                         (F.col("__ruled") == "block").alias("blocked")).distinct()
+    # URLs are short, but each yields hundreds of grams: keep them spread over all cores.
+    texts = texts.repartition(2 * spark.sparkContext.defaultParallelism, "text")
     labelled = texts.where("blocked is not null")
     held_out = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
     folder = scratch_path(spark, "url-grams")
