@@ -15,13 +15,15 @@ that isn't complete yet as its state, so text can be given out token by token.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from contextlib import suppress
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +32,10 @@ from starfold.llm.vocabulary import SPLIT_PATTERN, parse_ranks, read_vocabulary
 
 _NEVER = 1 << 62
 # Bounds of what a worker remembers; beyond them it starts afresh.
-_MOST_TRANSITIONS = 400_000
-_MOST_PIECES = 400_000
+_MOST_TRANSITIONS = 250_000
+_MOST_PIECES = 300_000
 _TOKEN_BITS = 24
+_SLICE = 100
 
 
 class MergeEncoder:
@@ -182,13 +185,16 @@ class StreamDecoder:
 
 
 class PieceEncoder(dict):
-    """Maps a match of the split pattern to its ids and remembers the latest."""
+    """Maps a match of the split pattern to its ids, as 32-bit integers in a byte string.
+
+    It remembers the latest; a byte string takes a third of the memory of a tuple.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.machine = MergeEncoder(ranks)
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = tuple(self.machine.tokens(piece.encode()))
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("i", self.machine.tokens(piece.encode())).tobytes()
         if len(self) >= _MOST_PIECES:
             self.clear()
         if len(piece) <= 64:
@@ -209,12 +215,11 @@ def _encoder(data: bytes) -> PieceEncoder:
 def encode_text(text: str, pieces: PieceEncoder, pattern: regex.Pattern) -> np.ndarray:
     """Splits and encodes a text, a bounded number of matches at a time."""
     if len(text) < 1 << 20:
-        matches = pattern.findall(text)
-        return np.fromiter(chain.from_iterable(map(pieces.__getitem__, matches)), dtype=np.int32)
+        return np.frombuffer(b"".join(map(pieces.__getitem__, pattern.findall(text))), np.int32)
     matches, parts = (m[0] for m in pattern.finditer(text)), []
     while part := list(islice(matches, 1 << 16)):
-        parts.append(np.fromiter(chain.from_iterable(map(pieces.__getitem__, part)), np.int32))
-    return np.concatenate(parts)
+        parts.append(b"".join(map(pieces.__getitem__, part)))
+    return np.frombuffer(b"".join(parts), np.int32)
 
 
 def with_round_trip(df: DataFrame, ranks: str, text_col: str = "text",
@@ -226,14 +231,18 @@ def with_round_trip(df: DataFrame, ranks: str, text_col: str = "text",
     """
     shared = df.sparkSession.sparkContext.broadcast(read_vocabulary(ranks))
 
-    @F.pandas_udf("token_ids array<int>, decoded string")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces, matcher = _encoder(shared.value), regex.compile(pattern)
         decoder = _decoder(shared.value)
         for texts in batches:
-            ids = [encode_text(t or "", pieces, matcher) for t in texts]
-            yield pd.DataFrame({"token_ids": ids,
-                                "decoded": ["".join(decoder.texts(i.tolist())) for i in ids]})
+            for low in range(0, len(texts), _SLICE):  # few texts at once, to save memory
+                part = texts.slice(low, _SLICE).to_pylist()
+                ids = [encode_text(t or "", pieces, matcher) for t in part]
+                decoded = ["".join(decoder.texts(i.tolist())) for i in ids]
+                yield pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())],
+                    names=["token_ids", "decoded"])
 
     return df.withColumn(out_col, both(F.col(f"`{text_col}`")))
 
