@@ -36,9 +36,9 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def run_differences(df: DataFrame) -> DataFrame:
-    """Per load date landed more than once: runs, and rows the latest run removed and
-    added relative to the first, as multisets over every column but ``landed_at``."""
+def rows_by_run(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The load dates landed more than once, and each distinct row of their first and
+    latest run with its copies in either (``__a`` and ``__b``), ``landed_at`` aside."""
     runs = df.groupBy(BATCH).agg(F.count_distinct(RUN).alias("runs"),
                                  F.min(RUN).alias("__first"), F.max(RUN).alias("__last"))
     runs = runs.where(F.col("runs") >= 2)
@@ -46,9 +46,15 @@ def run_differences(df: DataFrame) -> DataFrame:
     runs = local if local is not None else runs
     sides = df.join(runs, BATCH).where(F.col(RUN).isin(F.col("__first"), F.col("__last")))
     key = [c for c in df.columns if c != RUN]
-    per_row = sides.groupBy(*[col(c) for c in key]).agg(
+    return runs, sides.groupBy(*[col(c) for c in key]).agg(
         count_if(F.col(RUN) == F.col("__first")).alias("__a"),
         count_if(F.col(RUN) == F.col("__last")).alias("__b"))
+
+
+def run_differences(df: DataFrame) -> DataFrame:
+    """Per load date landed more than once: runs, and rows the latest run removed and
+    added relative to the first, as multisets over every column but ``landed_at``."""
+    runs, per_row = rows_by_run(df)
     diff = per_row.groupBy(BATCH).agg(
         F.sum(F.greatest(F.col("__a") - F.col("__b"), F.lit(0))).cast("bigint").alias("removed_rows"),
         F.sum(F.greatest(F.col("__b") - F.col("__a"), F.lit(0))).cast("bigint").alias("added_rows"))

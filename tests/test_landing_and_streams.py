@@ -196,3 +196,31 @@ def test_a_trip_on_the_deduplication_watermark_is_kept(spark, tmp_dir):
     sink, _ = run_stream(spark, raw, tmp_dir, ls.start_dedup)
     got = spark.read.schema(raw.schema).parquet(sink).collect()
     assert sorted(r.base_passenger_fare for r in got) == [1.0, 2.0]
+
+
+@pytest.mark.parametrize("stop_after", [None, 1, 2])
+def test_quiet_zones_are_reported_once(spark, tmp_dir, stop_after):
+    """Made-up pickups: an hour apart exactly, repeated, late, and still open at the end."""
+    first, second, third = D(2023, 1, 2, 2), D(2023, 1, 2, 14), D(2023, 1, 3, 2)
+    pickups = [(1, D(2023, 1, 1, 10, 0), first), (1, D(2023, 1, 1, 11, 0), first),
+               (1, D(2023, 1, 1, 11, 59), first), (1, D(2023, 1, 1, 11, 59), second),
+               (2, D(2023, 1, 1, 12, 0), first), (2, D(2023, 1, 1, 12, 30), second),
+               (3, D(2023, 1, 1, 15, 0), first),
+               (2, D(2023, 1, 1, 13, 0), second),   # on the watermark, so late
+               (3, D(2023, 1, 5, 0, 0), second),    # clock ahead of the landing
+               (4, D(2023, 1, 2, 12, 0), second), (4, D(2023, 1, 2, 12, 40), third),
+               (5, D(2023, 1, 2, 23, 0), third)]
+    raw = spark.createDataFrame([("HV0003", p, z, 1.0, r.date(), r) for z, p, r in pickups], HV)
+    sink, _ = run_stream(spark, raw, tmp_dir, ls.start_quiet_zones, stop_after)
+    want = [(1, D(2023, 1, 1, 10, 0)), (1, D(2023, 1, 1, 11, 59)), (2, D(2023, 1, 1, 12, 0)),
+            (3, D(2023, 1, 1, 15, 0)), (4, D(2023, 1, 2, 12, 40))]
+    assert_same_rows(spark.read.parquet(sink), want)
+
+
+def test_quiet_zones_match_the_batch_rules(spark, small, tmp_dir):
+    raw = spark.read.parquet(f"{small}/hv_trips.parquet")
+    runs = landing_runs(raw)[:12]
+    raw.where(F.col("landed_at") <= F.lit(runs[-1])).coalesce(1).write.parquet(f"{tmp_dir}/hv_trips.parquet")
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW hv_trips AS SELECT * FROM '{tmp_dir}/hv_trips.parquet/*.parquet'")
+    assert_same_rows(jobs.stream_quiet_zones(spark, tmp_dir), con.sql(jobs.STREAM_QUIET_ZONES_SQL).fetchall())

@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same_rows, duck_connection
 from starfold.plans import (dimensions, facts, landing, landing_audit, licences, loads, quality,
-                            reports, statements, trips, warehouse)
+                            reports, shared_rides, statements, trips, warehouse)
 
 CASES = [
     (facts.green_fact, facts.GREEN_FACT_SQL),
@@ -30,6 +30,7 @@ CASES = [
     (licences.base_licence_history, licences.BASE_LICENCE_HISTORY_SQL),
     (licences.as_of_licence_lookup, licences.AS_OF_LICENCE_LOOKUP_SQL),
     (dimensions.active_bases_any_period, dimensions.ACTIVE_BASES_ANY_PERIOD_SQL),
+    (shared_rides.shared_ride_potential, shared_rides.SHARED_RIDE_POTENTIAL_SQL),
     (statements.surcharge_statements, statements.SURCHARGE_STATEMENTS_SQL),
     (landing_audit.late_arrivals, landing_audit.LATE_ARRIVALS_SQL),
     (landing_audit.rerun_changes, landing_audit.RERUN_CHANGES_SQL),
