@@ -7,14 +7,36 @@ from pyspark.sql import functions as F
 
 from starfold.session import scratch_path
 
+# A key with more than one in HOT_SHARE of all rows is dealt over PARTS tasks.
+HOT_SHARE = 1000
+PARTS = 64
+
+
+def join_hot_keys(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``rows`` left-joined with ``values`` (one row per key), however often a key occurs.
+
+    The rows of a hot key are dealt over many tasks, each with a copy of its values, and so
+    are those without a key, which find none.
+    There are fewer than HOT_SHARE hot keys, so their list is always small.
+    """
+    least = rows.count() / HOT_SHARE
+    hot = F.broadcast(rows.groupBy(key).count().where(F.col("count") > least)
+                      .select(key, F.lit(PARTS).alias("__parts")))
+    parts = F.coalesce("__parts", F.when(F.col(key).isNull(), PARTS), F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn(
+        "__part", F.pmod(F.xxhash64(*rows.columns), parts).cast("int")).drop("__parts")
+    copied = values.join(hot, key, "left").withColumn(
+        "__part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("__parts")
+    return dealt.join(copied, [key, "__part"], "left").drop("__part")
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the smallest node that links lead to) of linked nodes.
 
     ``links`` has the columns ``a`` and ``b``. In each round every root that has a
-    link to a smaller root joins the smallest, until no link leads from one root
-    to another. Rounds are written to the shared folder, so a lost executor costs
-    no more than the round at hand.
+    link to a smaller root joins the smallest, and links then lead between the roots
+    that are left, until there are none. Rounds are written to the shared folder, so a
+    lost executor costs no more than the round at hand.
     """
     spark, folder = links.sparkSession, scratch_path(links.sparkSession, "components")
 
@@ -22,24 +44,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    links = written(links.select("a", "b").distinct(), "links")
-    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    roots, number = nodes.withColumn("root", F.col("node")), 0
-    between = links
+    between, number = written(links.select("a", "b").distinct(), "links"), 0
+    nodes = between.select(F.col("a").alias("node")).union(between.select("b")).distinct()
+    roots = written(nodes.withColumn("root", F.col("node")), "nodes")
     while True:
         both = between.union(between.select("b", "a")).where("b < a")
-        moves = both.groupBy(F.col("a").alias("root")).agg(F.min("b").alias("smaller"))
-        roots = written(roots.join(moves, "root", "left").select(
-            "node", F.coalesce("smaller", "root").alias("root")), f"roots-{number}")
+        moves = written(both.groupBy(F.col("a").alias("root")).agg(F.min("b").alias("next")),
+                        f"moves-{number}")
         # A root that joined another may itself have been joined: follow it once.
-        ends = roots.select(F.col("node").alias("root"), F.col("root").alias("end"))
-        roots = written(roots.join(ends, "root").select("node", F.col("end").alias("root")),
-                        f"ends-{number}")
-        a = roots.select(F.col("node").alias("a"), F.col("root").alias("root_a"))
-        b = roots.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
-        between = written(links.join(a, "a").join(b, "b").where("root_a <> root_b").select(
-            F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct(),
-            f"between-{number}")
+        onward = moves.select(F.col("root").alias("next"), F.col("next").alias("last"))
+        ends = written(join_hot_keys(moves, onward, "next").select(
+            "root", F.coalesce("last", "next").alias("end")), f"ends-{number}")
+        roots = written(join_hot_keys(roots, ends, "root").select(
+            "node", F.coalesce("end", "root").alias("root")), f"roots-{number}")
+        for side in ("a", "b"):
+            moved = join_hot_keys(between, ends.withColumnRenamed("root", side), side)
+            between = written(moved.withColumn(side, F.coalesce("end", side))
+                              .select("a", "b").distinct(), f"between-{number}-{side}")
+        between = between.where("a <> b")
         if between.isEmpty():
             return roots
         number += 1

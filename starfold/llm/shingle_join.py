@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfold.llm.components import connected_components
+from starfold.llm.components import connected_components, join_hot_keys
 from starfold.llm.shingles import mix, shingle_sets
 from starfold.operators.broadcast import sized_broadcast
 from starfold.session import scratch_path
@@ -191,10 +191,13 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id",
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 
-    members = sizes.join(roots.withColumnRenamed("node", "key"), "key", "left") \
-        .withColumn("root", F.coalesce("root", "key"))
-    smallest = (members.where("root is not null").groupBy("root")
-                .agg(F.min("id").alias("component_id")))
-    return members.join(smallest, "root", "left").select(
+    # One row per distinct set finds its group's smallest id, then hands it to its copies.
+    sets = (sizes.where("key is not null").groupBy("key").agg(F.min("id").alias("first_id"))
+            .join(roots.withColumnRenamed("node", "key"), "key", "left")
+            .withColumn("root", F.coalesce("root", "key")))
+    sets = written(sets, "sets")
+    smallest = sets.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = written(join_hot_keys(sets, smallest, "root").select("key", "component_id"), "named")
+    return join_hot_keys(sizes, named, "key").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"))
