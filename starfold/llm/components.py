@@ -35,8 +35,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``a`` and ``b``. In each round every root that has a
     link to a smaller root joins the smallest, and links then lead between the roots
-    that are left, until there are none. Rounds are written to the shared folder, so a
-    lost executor costs no more than the round at hand.
+    that are left, until there are none. A root that joined another may itself have been
+    joined; such chains are followed twice as far in each step, so their length hardly
+    matters. Every step is written to the shared folder, so a lost executor costs no
+    more than the step at hand.
     """
     spark, folder = links.sparkSession, scratch_path(links.sparkSession, "components")
 
@@ -49,12 +51,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = written(nodes.withColumn("root", F.col("node")), "nodes")
     while True:
         both = between.union(between.select("b", "a")).where("b < a")
-        moves = written(both.groupBy(F.col("a").alias("root")).agg(F.min("b").alias("next")),
-                        f"moves-{number}")
-        # A root that joined another may itself have been joined: follow it once.
-        onward = moves.select(F.col("root").alias("next"), F.col("next").alias("last"))
-        ends = written(join_hot_keys(moves, onward, "next").select(
-            "root", F.coalesce("last", "next").alias("end")), f"ends-{number}")
+        ends = written(both.groupBy(F.col("a").alias("root")).agg(F.min("b").alias("end")),
+                       f"moves-{number}")
+        step, moved = 0, True
+        while moved:
+            onward = ends.select(F.col("root").alias("end"), F.col("end").alias("last"))
+            followed = written(join_hot_keys(ends, onward, "end"), f"ends-{number}-{step}")
+            moved = not followed.where("last is not null").isEmpty()
+            ends = followed.select("root", F.coalesce("last", "end").alias("end"))
+            step += 1
         roots = written(join_hot_keys(roots, ends, "root").select(
             "node", F.coalesce("end", "root").alias("root")), f"roots-{number}")
         for side in ("a", "b"):
