@@ -76,9 +76,11 @@ def train_ratios(urls: DataFrame, longest: int = LONGEST_GRAM) -> DataFrame:
     counts = grams.groupBy("gram").agg(F.count_if("blocked").alias("bad"),
                                        F.count_if(~F.col("blocked")).alias("good"))
     size = F.char_length("gram")
-    totals = counts.where(size == 1).agg(F.sum("bad").alias("all_bad"),
-                                         F.sum("good").alias("all_good"))
-    all_bad, all_good = (int(x or 0) for x in totals.first())
+    # The mark before a text ends no gram: it is counted by what follows it.
+    single, opening = size == 1, (size == 2) & F.col("gram").startswith("^")
+    all_bad, all_good, first_bad, first_good = (int(x or 0) for x in counts.agg(*[
+        F.sum(F.when(kind, F.col(c))) for kind in (single, opening) for c in ("bad", "good")
+    ]).first())
     counts = counts.withColumn("common", F.col("bad") + F.col("good")
                                >= (all_bad + all_good) * COMMON_SHARE)
     context = counts.select(F.col("gram").alias("context"), F.col("bad").alias("context_bad"),
@@ -86,12 +88,14 @@ def train_ratios(urls: DataFrame, longest: int = LONGEST_GRAM) -> DataFrame:
     known = counts.withColumn("context", F.expr("substring(gram, 1, char_length(gram) - 1)")) \
         .join(context, "context", "left")
 
-    def chance(kind: str, everything: int) -> Column:
-        seen = F.when(size == 1, F.lit(everything)).otherwise(
+    def chance(kind: str, everything: int, first: int) -> Column:
+        seen = F.when(size == 1, F.lit(everything)).when(
+            F.col("context") == "^", F.lit(first)).otherwise(
             F.coalesce(F.col(f"context_{kind}"), F.lit(0)))
         return (F.col(kind) + 0.01) / (seen + 1)
 
-    ratio = F.log(chance("bad", all_bad)) - F.log(chance("good", all_good))
+    ratio = (F.log(chance("bad", all_bad, first_bad))
+             - F.log(chance("good", all_good, first_good)))
     ratios = known.select("gram", "common", ratio.alias("ratio"))
     shorter = ratios.select(F.col("gram").alias("tail"), F.col("ratio").alias("tail_ratio"))
     return (ratios.withColumn("tail", F.expr("substring(gram, 2)")).join(shorter, "tail", "left")
