@@ -115,8 +115,8 @@ class BlockSearch:
                    for level in range(len(LEVELS))]
         for rows, weights in zip(self.rows, self.factors):
             sums = np.stack([weights @ p[rows] for p in present])
-            # A little more than the sum makes up for its rounding.
-            yield (gains * sums).sum(axis=0) * (1 + 1e-5)
+            # A little more than the sum makes up for its rounding, which grows with the terms.
+            yield (gains * sums).sum(axis=0) * (1 + 1e-5 + 1e-7 * len(rows))
 
     def add(self, ids: list, counts: list[Counter]) -> None:
         """Searches documents, given as word counts."""
