@@ -104,6 +104,23 @@ def run_stream(spark, raw, base, start_fn, stop_after=None):
     return sink, ckpt
 
 
+@pytest.mark.parametrize("files_per_run", [1, 3])
+@pytest.mark.parametrize("start_fn", [ls.start_dedup])
+def test_one_start_takes_each_run_as_one_micro_batch(spark, tmp_dir, start_fn, files_per_run):
+    raw, queries = small_stream_input(spark), []
+    landing, sink, ckpt = (f"{tmp_dir}/{folder}" for folder in ("landing", "sink", "ckpt"))
+    stream = ls.landing_stream(spark, landing, raw.schema, files_per_run)
+
+    def start():
+        queries.append(start_fn(stream, sink, ckpt))
+        return queries[-1]
+
+    assert ls.replay_runs(raw, landing, start, files_per_run=files_per_run) == 4
+    assert len(queries) == 1
+    batches = {p.batchId: p.numInputRows for p in queries[0].recentProgress}
+    assert [rows for _, rows in sorted(batches.items()) if rows] == [3, 1, 3, 2]
+
+
 def test_zone_windows_drop_late_and_future_rows(spark, tmp_dir):
     raw = small_stream_input(spark)
     sink, ckpt = run_stream(spark, raw, tmp_dir, ls.start_zone_windows, stop_after=2)
