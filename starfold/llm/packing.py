@@ -11,8 +11,9 @@ cut at powers of two, so they need no padding either.
 Windows are dealt to step groups of equal token budgets, longest first and each
 to the emptiest group, so that every training step gets a like mix of contexts.
 
-A task packs the documents of its own partition in blocks of bounded size:
-nothing is shuffled, and no group grows with the data.
+The documents are first dealt evenly over the tasks: a file with few row groups
+would otherwise leave most cores without work. A task then packs its documents in
+blocks of bounded size, so that no group grows with the data.
 """
 
 from __future__ import annotations
@@ -180,8 +181,9 @@ def pack(df: DataFrame, vocabulary: str, end_token: int, id_col: str = "doc_id",
         full += packer.rest()
         yield block()
 
-    return (df.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
-            .mapInArrow(packed, schema))
+    texts = df.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
+    tasks = max(texts.rdd.getNumPartitions(), 4 * df.sparkSession.sparkContext.defaultParallelism)
+    return texts.repartition(tasks).mapInArrow(packed, schema)
 
 
 _PIECE_COLUMNS = ("start", "length", "doc_tokens", "sequence_id", "offset", "sequence_tokens",
