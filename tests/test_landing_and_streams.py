@@ -121,6 +121,26 @@ def test_one_start_takes_each_run_as_one_micro_batch(spark, tmp_dir, start_fn, f
     assert [rows for _, rows in sorted(batches.items()) if rows] == [3, 1, 3, 2]
 
 
+def test_the_fact_stream_starts_once_and_takes_runs_of_several_files(spark, odd, tmp_dir, monkeypatch):
+    trips = spark.read.parquet(f"{odd}/hv_trips.parquet")
+    trips = trips.where(F.col("landed_at").isin(landing_runs(trips)[:3]))
+    trips.write.parquet(f"{tmp_dir}/hv_trips.parquet")
+    zones, days = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("taxi_zones", "calendar_days"))
+    zones.write.parquet(f"{tmp_dir}/taxi_zones.parquet")
+    days.write.parquet(f"{tmp_dir}/calendar_days.parquet")
+    starts = []
+
+    def start(*args):
+        starts.append(args)
+        return ls.start_fhvhv_fact(*args)
+
+    monkeypatch.setattr(jobs, "start_fhvhv_fact", start)
+    monkeypatch.setattr(jobs, "SMALL_FILE", 5)
+    want = build_fact(trips, FHVHV, ls.fhvhv_dims(spark, zones, days))
+    assert_same_rows(jobs.stream_fhvhv_fact(spark, tmp_dir), spark_rows(want))
+    assert len(starts) == 1
+
+
 def test_zone_windows_drop_late_and_future_rows(spark, tmp_dir):
     raw = small_stream_input(spark)
     sink, ckpt = run_stream(spark, raw, tmp_dir, ls.start_zone_windows, stop_after=2)
