@@ -105,7 +105,8 @@ def run_stream(spark, raw, base, start_fn, stop_after=None):
 
 
 @pytest.mark.parametrize("files_per_run", [1, 3])
-@pytest.mark.parametrize("start_fn", [ls.start_dedup, ls.start_quiet_zones, ls.start_zone_windows])
+@pytest.mark.parametrize("start_fn", [ls.start_dedup, ls.start_quiet_zones, ls.start_zone_windows,
+                                      ls.start_running_totals])
 def test_one_start_takes_each_run_as_one_micro_batch(spark, tmp_dir, start_fn, files_per_run):
     raw, queries = small_stream_input(spark), []
     landing, sink, ckpt = (f"{tmp_dir}/{folder}" for folder in ("landing", "sink", "ckpt"))
