@@ -122,6 +122,24 @@ def test_one_start_takes_each_run_as_one_micro_batch(spark, tmp_dir, start_fn, f
     assert [rows for _, rows in sorted(batches.items()) if rows] == [3, 1, 3, 2]
 
 
+def test_many_runs_land_with_as_many_jobs_as_few(spark, tmp_dir):
+    raw, sc = small_stream_input(spark), spark.sparkContext
+    runs, jobs_taken = landing_runs(raw), []
+    for number in (2, 4):
+        folder, group = f"{tmp_dir}/{number}", f"landing {tmp_dir} {number}"
+
+        class Query:
+            def awaitTermination(self):
+                pass
+
+        sc.setJobGroup(group, "landing runs")
+        ls.replay_runs(raw, folder, Query, runs[:number])
+        jobs_taken.append(len(sc.statusTracker().getJobIdsForGroup(group)))
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        assert spark.read.schema(raw.schema).parquet(folder).count() == (4 if number == 2 else 9)
+    assert jobs_taken[0] == jobs_taken[1] > 0
+
+
 def test_the_fact_stream_starts_once_and_takes_runs_of_several_files(spark, odd, tmp_dir, monkeypatch):
     trips = spark.read.parquet(f"{odd}/hv_trips.parquet")
     trips = trips.where(F.col("landed_at").isin(landing_runs(trips)[:3]))
