@@ -140,6 +140,15 @@ def test_many_runs_land_with_as_many_jobs_as_few(spark, tmp_dir):
     assert jobs_taken[0] == jobs_taken[1] > 0
 
 
+@pytest.mark.parametrize("job,start", [("stream_zone_windows", "start_zone_windows")])
+def test_small_runs_keep_their_state_in_one_partition(spark, tmp_dir, monkeypatch, job, start):
+    small_stream_input(spark).write.parquet(f"{tmp_dir}/hv_trips.parquet")
+    queries, real = [], getattr(jobs, start)
+    monkeypatch.setattr(jobs, start, lambda *args: queries.append(real(*args)) or queries[-1])
+    assert not getattr(jobs, job)(spark, tmp_dir).isEmpty()
+    assert {o.numShufflePartitions for p in queries[0].recentProgress for o in p.stateOperators} == {1}
+
+
 def test_the_fact_stream_starts_once_and_takes_runs_of_several_files(spark, odd, tmp_dir, monkeypatch):
     trips = spark.read.parquet(f"{odd}/hv_trips.parquet")
     trips = trips.where(F.col("landed_at").isin(landing_runs(trips)[:3]))
