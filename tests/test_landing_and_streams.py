@@ -149,6 +149,18 @@ def test_small_runs_keep_their_state_in_one_partition(spark, tmp_dir, monkeypatc
     assert {o.numShufflePartitions for p in queries[0].recentProgress for o in p.stateOperators} == {1}
 
 
+def test_runs_of_several_files_land_in_their_order(spark, tmp_dir):
+    raw, landing = small_stream_input(spark), f"{tmp_dir}/landing"
+    runs = landing_runs(raw)
+    for part in (runs[:2], runs[2:]):
+        ls.land_runs(raw, landing, part, files_per_run=3)
+    files = sorted((os.stat(f.path).st_mtime_ns, f.path) for f in os.scandir(landing)
+                   if f.name.endswith(".parquet"))
+    landed = [[r[0] for r in spark.read.schema(raw.schema).parquet(*[path for _, path in files[i:i + 3]])
+               .select("landed_at").collect()] for i in range(0, len(files), 3)]
+    assert landed == [[run] * rows for run, rows in zip(runs, (3, 1, 3, 2), strict=True)]
+
+
 def test_the_fact_stream_starts_once_and_takes_runs_of_several_files(spark, odd, tmp_dir, monkeypatch):
     trips = spark.read.parquet(f"{odd}/hv_trips.parquet")
     trips = trips.where(F.col("landed_at").isin(landing_runs(trips)[:3]))
