@@ -140,7 +140,8 @@ def test_many_runs_land_with_as_many_jobs_as_few(spark, tmp_dir):
     assert jobs_taken[0] == jobs_taken[1] > 0
 
 
-@pytest.mark.parametrize("job,start", [("stream_zone_windows", "start_zone_windows")])
+@pytest.mark.parametrize("job,start", [("stream_zone_windows", "start_zone_windows"),
+                                       ("stream_running_licence_totals", "start_running_totals")])
 def test_small_runs_keep_their_state_in_one_partition(spark, tmp_dir, monkeypatch, job, start):
     small_stream_input(spark).write.parquet(f"{tmp_dir}/hv_trips.parquet")
     queries, real = [], getattr(jobs, start)
