@@ -32,10 +32,12 @@ from starfold.llm.vocabulary import SPLIT_PATTERN, parse_ranks, read_vocabulary
 
 _NEVER = 1 << 62
 # Bounds of what a worker remembers; beyond them it starts afresh.
-_MOST_TRANSITIONS = 250_000
+_MOST_TRANSITIONS = 400_000
+_MOST_PAIRS = 400_000
 _MOST_PIECES = 300_000
 _TOKEN_BITS = 24
 _SLICE = 100
+_BYTES = [bytes((byte,)) for byte in range(256)]
 
 
 class MergeEncoder:
@@ -52,6 +54,7 @@ class MergeEncoder:
         self.heads = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
         self.longest = max(map(len, ranks))
         self.edges: dict[int, tuple | None] = {}
+        self.follows: dict[int, bool] = {}  # neighbouring tokens, packed in one number
         self._clear()
 
     def _clear(self) -> None:
@@ -99,12 +102,26 @@ class MergeEncoder:
                     return False
         return True
 
+    def _completes(self, last: int | None, token: int) -> bool:
+        """:meth:`_may_follow`, remembered: many states ask for the same two tokens."""
+        pair = (-1 if last is None else last) << _TOKEN_BITS | token
+        if (known := self.follows.get(pair)) is None:
+            if len(self.follows) >= _MOST_PAIRS:
+                self.follows.clear()
+            known = self.follows[pair] = self._may_follow(last, token)
+        return known
+
     def _step(self, state: int, byte: int) -> int:
-        grown = [(last, head + bytes((byte,))) for last, head in self.live[state]]
-        done = next(token for last, head in grown
-                    if (token := self.ranks.get(head)) is not None
-                    and self._may_follow(last, token))
-        after = (*((last, head) for last, head in grown if head in self.heads), (done, b""))
+        end, ranks, heads = _BYTES[byte], self.ranks, self.heads
+        done, grown = None, []
+        for last, head in self.live[state]:
+            head += end
+            if head in heads:  # every token is a head too
+                grown.append((last, head))
+                if done is None and (token := ranks.get(head)) is not None \
+                        and self._completes(last, token):
+                    done = token
+        after = (*grown, (done, b""))
         number = self.numbers.setdefault(after, len(self.live))
         if number == len(self.live):
             self.live.append(after)
